@@ -1,0 +1,19 @@
+"""Security marts against their reference SQL, on generated and odd rows."""
+
+import pytest
+
+from riskweave.plans import security
+from riskweave.plans.reference import reference_sql
+from tests.conftest import assert_same
+
+MARTS = ["incident_profile"]
+
+
+@pytest.mark.parametrize("name", MARTS)
+def test_mart_matches_reference_sql(spark, sf_small, name):
+    assert_same(getattr(security, name)(spark, sf_small), reference_sql(name), sf_small)
+
+
+@pytest.mark.parametrize("name", MARTS)
+def test_mart_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
+    assert_same(getattr(security, name)(spark, odd_dir), reference_sql(name), odd_dir)
