@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskweave.operators import security
+from riskweave.operators import clustering, quality, seasonal, security, sequences
 from riskweave.plans.common import staged_log
 
 
@@ -27,3 +27,80 @@ def segment_risk(spark: SparkSession, base: str) -> DataFrame:
 
 def security_kpis(spark: SparkSession, base: str) -> DataFrame:
     return security.security_kpis(staged_log(spark, base))
+
+
+def attack_chains(spark: SparkSession, base: str) -> DataFrame:
+    return sequences.attack_chains(staged_log(spark, base))
+
+
+def attack_transitions(spark: SparkSession, base: str) -> DataFrame:
+    return sequences.attack_transitions(sequences.attack_chains(staged_log(spark, base)))
+
+
+def attack_patterns(spark: SparkSession, base: str) -> DataFrame:
+    return sequences.attack_patterns(sequences.attack_chains(staged_log(spark, base)))
+
+
+def next_attack_forecast(spark: SparkSession, base: str) -> DataFrame:
+    return sequences.next_attack_forecast(staged_log(spark, base))
+
+
+def threat_features(spark: SparkSession, base: str) -> DataFrame:
+    return clustering.threat_features(staged_log(spark, base))
+
+
+def threat_clusters(spark: SparkSession, base: str) -> DataFrame:
+    return clustering.threat_clusters(clustering.threat_features(staged_log(spark, base)))
+
+
+def cluster_summary(spark: SparkSession, base: str) -> DataFrame:
+    features = clustering.threat_features(staged_log(spark, base))
+    return clustering.cluster_summary(clustering.threat_clusters(features))
+
+
+def approx_ip_reach(spark: SparkSession, base: str) -> DataFrame:
+    return clustering.approx_ip_reach(staged_log(spark, base))
+
+
+def hourly_pattern(spark: SparkSession, base: str) -> DataFrame:
+    return seasonal.hourly_pattern(staged_log(spark, base))
+
+
+def weekday_pattern(spark: SparkSession, base: str) -> DataFrame:
+    return seasonal.weekday_pattern(staged_log(spark, base))
+
+
+def monthly_pattern(spark: SparkSession, base: str) -> DataFrame:
+    return seasonal.monthly_pattern(staged_log(spark, base))
+
+
+def quarterly_growth(spark: SparkSession, base: str) -> DataFrame:
+    return seasonal.quarterly_growth(staged_log(spark, base))
+
+
+def seasonal_peaks(spark: SparkSession, base: str) -> DataFrame:
+    return seasonal.seasonal_peaks(staged_log(spark, base))
+
+
+def seasonal_report(spark: SparkSession, base: str) -> DataFrame:
+    return seasonal.seasonal_report(staged_log(spark, base))
+
+
+def check_freshness(spark: SparkSession, base: str) -> DataFrame:
+    return quality.check_freshness(staged_log(spark, base))
+
+
+def check_required_fields(spark: SparkSession, base: str) -> DataFrame:
+    return quality.check_required_fields(staged_log(spark, base))
+
+
+def check_anomaly_range(spark: SparkSession, base: str) -> DataFrame:
+    return quality.check_anomaly_range(staged_log(spark, base))
+
+
+def check_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    return quality.check_duplicates(staged_log(spark, base))
+
+
+def quality_report(spark: SparkSession, base: str) -> DataFrame:
+    return quality.quality_report(staged_log(spark, base))
