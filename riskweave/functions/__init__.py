@@ -8,6 +8,7 @@ from riskweave.functions.exprs import (
     null_text,
     pct,
     round_half,
+    round_mean,
     safe_div,
     ts_lit,
     weekday0,
@@ -21,6 +22,7 @@ __all__ = [
     "null_text",
     "pct",
     "round_half",
+    "round_mean",
     "safe_div",
     "ts_lit",
     "weekday0",

@@ -46,14 +46,26 @@ def null_text(c: str | Column) -> Column:
     return F.when(c.isin(*MISSING_TEXT), F.lit(None).cast("string")).otherwise(c)
 
 
+def _scaled_round(c: Column, places: int) -> Column:
+    scale = float(10**places)
+    return F.round(c.cast("double") * F.lit(scale), 0) / F.lit(scale)
+
+
 def round_half(c: str | Column, places: int) -> Column:
-    """Round half away from zero on the scaled value: ``round(x * 10^p) / 10^p``.
+    """Round half away from zero: ``round(round(x, 9) * 10^p) / 10^p``.
 
-    Scaling first makes the result independent of how the decimal value prints,
-    so it agrees with SQL engines that round binary doubles the same way.
+    Scaling before rounding makes the result independent of how the decimal
+    value prints.  The first rounding to 9 places removes last-bit noise of
+    floating-point sums, whose order depends on how the data was partitioned,
+    so a mean that is exactly on a rounding tie (2.345 from scores with two
+    decimals) rounds the same way on any cluster layout.
     """
-    scale = float(10**places)
-    return F.round(col(c).cast("double") * F.lit(scale), 0) / F.lit(scale)
+    return _scaled_round(_scaled_round(col(c), 9), places)
+
+
+def round_mean(c: str | Column, places: int) -> Column:
+    """Rounding of a mean of group means; the same rule as :func:`round_half`."""
+    return round_half(c, places)
 
 
 def safe_div(num: str | Column, den: str | Column) -> Column:

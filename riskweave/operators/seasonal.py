@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskweave.config import AS_OF
-from riskweave.functions.exprs import round_half, ts_lit, weekday0
+from riskweave.functions.exprs import round_half, round_mean, ts_lit, weekday0
 
 # English day names indexed by weekday number with Sunday 0, and month names 1-12.
 DAY_NAMES = ["Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday"]
@@ -70,7 +70,7 @@ def hourly_pattern(log: DataFrame) -> DataFrame:
     return h.select(
         F.col("hour_of_day").cast("int"),
         "total_incidents",
-        round_half("raw_severity", 2).alias("avg_hourly_severity"),
+        round_mean("raw_severity", 2).alias("avg_hourly_severity"),
         "customers_affected",
         "malware_incidents",
         "ddos_incidents",
@@ -85,7 +85,7 @@ def weekday_pattern(log: DataFrame) -> DataFrame:
         F.element_at(names, F.col("day_of_week") + 1).alias("day_name"),
         F.col("day_of_week").cast("int"),
         "total_incidents",
-        round_half("raw_severity", 2).alias("avg_daily_severity"),
+        round_mean("raw_severity", 2).alias("avg_daily_severity"),
         "customers_affected",
     )
 
@@ -97,7 +97,7 @@ def monthly_pattern(log: DataFrame) -> DataFrame:
         F.element_at(names, F.col("month_of_year")).alias("month_name"),
         F.col("month_of_year").cast("int"),
         "total_incidents",
-        round_half("raw_severity", 2).alias("avg_monthly_severity"),
+        round_mean("raw_severity", 2).alias("avg_monthly_severity"),
         "customers_affected",
     )
 
@@ -117,7 +117,7 @@ def quarterly_growth(log: DataFrame) -> DataFrame:
     return q.select(
         F.col("quarter").cast("int"),
         "total_incidents",
-        round_half("raw_severity", 2).alias("avg_quarterly_severity"),
+        round_mean("raw_severity", 2).alias("avg_quarterly_severity"),
         "customers_affected",
         "prev_quarter_incidents",
         round_half(growth, 2).alias("qoq_growth_pct"),
@@ -160,7 +160,7 @@ def seasonal_report(log: DataFrame, as_of: datetime = AS_OF) -> DataFrame:
     )
     totals = hourly.agg(
         F.sum("total_incidents").cast("bigint").alias("total_incidents"),
-        round_half(F.avg("raw_severity"), 2).alias("avg_severity"),
+        round_mean(F.avg("raw_severity"), 2).alias("avg_severity"),
     )
     summary = peaks.crossJoin(totals).select(
         F.lit("Summary").alias("analysis_type"),
@@ -174,7 +174,7 @@ def seasonal_report(log: DataFrame, as_of: datetime = AS_OF) -> DataFrame:
             F.struct(
                 F.col("hour_of_day").cast("int").alias("hour"),
                 F.col("total_incidents").alias("incidents"),
-                round_half("raw_severity", 2).alias("severity"),
+                round_mean("raw_severity", 2).alias("severity"),
                 F.col("customers_affected").alias("customers"),
             ),
             json_opts,
