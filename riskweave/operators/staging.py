@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.functions import classify as C
-from riskweave.functions.exprs import days_between, hours_between, null_text
+from riskweave.functions.exprs import days_between, hours_between, null_text, round_half
 
 # Columns of the staged security log, in output order.
 INCIDENT_LOG_COLUMNS = [
@@ -127,7 +127,7 @@ def stage_incident_slim(raw: DataFrame) -> DataFrame:
         F.col("severity_level").alias("severity"),
         F.col("event_timestamp").alias("detection_time"),
         F.col("malware_indicators"),
-        F.col("anomaly_scores").cast("decimal(18,3)").alias("anomaly_score"),
+        round_half("anomaly_scores", 3).cast("decimal(18,3)").alias("anomaly_score"),
     )
 
 

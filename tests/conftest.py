@@ -64,25 +64,37 @@ def spark(scratch):
     session.stop()
 
 
-def _norm(value, places=6):
-    if isinstance(value, float):
-        if math.isnan(value):
-            return "nan"
-        return round(value, places)
+def _norm(value):
+    if isinstance(value, float) and math.isnan(value):
+        return "nan"
     if hasattr(value, "as_tuple") and not isinstance(value, tuple):  # Decimal
-        return round(float(value), places)
+        return float(value)
     if isinstance(value, dict):
-        return tuple(sorted((k, _norm(v, places)) for k, v in value.items()))
+        return tuple(sorted((k, _norm(v)) for k, v in value.items()))
     if isinstance(value, (list, tuple)):
-        return tuple(_norm(v, places) for v in value)
+        return tuple(_norm(v) for v in value)
     return value
 
 
-def rows_of(df, places=6):
-    return sorted((tuple(_norm(v, places) for v in r) for r in df.collect()), key=repr)
+def _key(row):
+    return repr(tuple(round(v, 3) if isinstance(v, float) else v for v in row))
 
 
-def duck_rows(sql: str, base: str, places=6):
+def _close(a, b) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None or isinstance(a, str) or isinstance(b, str):
+            return a == b
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def rows_of(df):
+    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_key)
+
+
+def duck_rows(sql: str, base: str):
     import duckdb
 
     con = duckdb.connect()
@@ -92,14 +104,14 @@ def duck_rows(sql: str, base: str, places=6):
             con.execute(f"CREATE VIEW {name[:-8]} AS SELECT * FROM read_parquet('{os.path.join(base, name)}')")
     result = con.execute(sql)
     cols = [d[0] for d in result.description]
-    out = [tuple(_norm(v, places) for v in r) for r in result.fetchall()]
-    return cols, sorted(out, key=repr)
+    out = [tuple(_norm(v) for v in r) for r in result.fetchall()]
+    return cols, sorted(out, key=_key)
 
 
-def assert_same(df, sql: str, base: str, places=6):
-    cols, expected = duck_rows(sql, base, places)
+def assert_same(df, sql: str, base: str):
+    cols, expected = duck_rows(sql, base)
     assert df.columns == cols, f"columns differ:\n{df.columns}\n{cols}"
-    got = rows_of(df, places)
+    got = rows_of(df)
     assert len(got) == len(expected), f"row counts differ: {len(got)} vs {len(expected)}"
     for g, e in zip(got, expected):
-        assert g == e, f"row differs:\n spark  {g}\n sql    {e}"
+        assert _close(g, e), f"row differs:\n spark  {g}\n sql    {e}"
