@@ -60,7 +60,11 @@ def land_incident_log(spark: SparkSession, base: str, out_path: str) -> DataFram
     """
     raw_log = spark.read.schema(SECURITY_EVENTS).parquet(table_path(base, "security_events"))
     staged = landing.landed_columns(staging.stage_incident_log(raw_log))
-    staged.write.mode("overwrite").partitionBy("incident_date").parquet(out_path)
+    # Range partitioning on (date, id) gives each task a contiguous slice: a
+    # busy day is split over many tasks and each task writes few partitions,
+    # so neither one task per day nor one file per (task, day) arises.
+    ordered = staged.repartitionByRange("incident_date", "incident_id")
+    ordered.write.mode("overwrite").partitionBy("incident_date").parquet(out_path)
     return landing.read_landed(spark, out_path)
 
 
