@@ -41,3 +41,9 @@ class ChurnModelConfig:
     max_depth: int = 12
     seed: int = 42
     min_instances_per_node: int = 1
+    # Larger node groups per pass and cached node ids cut the passes over the
+    # data for deep trees; node ids are checkpointed every 10 iterations when a
+    # checkpoint folder is set, which bounds lineage if an executor is lost.
+    max_memory_in_mb: int = 1024
+    cache_node_ids: bool = True
+    checkpoint_interval: int = 10
