@@ -107,14 +107,21 @@ MART_TABLES = [
 ]
 
 
-def security_marts_build(spark: SparkSession, base: str, as_of: datetime = AS_OF) -> DataFrame:
+def security_marts_build(spark: SparkSession, base: str, as_of: datetime = AS_OF,
+                         landed_path: str | None = None, parallelism: int = 4) -> DataFrame:
     """Rebuild the two staging views and the ten marts, then run the quality report.
 
-    Returns one row per published object with its kind and row count; the
-    quality rows are kept in ``security_quality_report``.
+    With ``landed_path`` (the output of the log landing) the marts read the
+    landed, date-partitioned table instead of staging the raw log again.
+    Marts are written concurrently.  Returns one row per published object with
+    its kind and row count; the quality rows are kept in
+    ``security_quality_report``.
     """
     customers = staging.stage_customers(raw(spark, base, "accounts"))
-    log = staged_log(spark, base)
+    if landed_path:
+        log = landing.read_landed(spark, landed_path).drop("incident_date")
+    else:
+        log = staged_log(spark, base)
     sinks.materialize(customers, "stage_customers", "view")
     sinks.materialize(log, "stage_incident_log", "view")
     features = clustering.threat_features(log)
@@ -130,12 +137,13 @@ def security_marts_build(spark: SparkSession, base: str, as_of: datetime = AS_OF
         "seasonal_report": seasonal.seasonal_report(log, as_of),
         "resolution_risk": health.resolution_risk(customers, staged_cases(spark, base)),
     }
+    counts = sinks.materialize_all(marts, "table", parallelism)
+    view_counts = customers.count(), log.count()
     rows = [
-        ("stage_customers", "view", spark.table("stage_customers").count()),
-        ("stage_incident_log", "view", spark.table("stage_incident_log").count()),
+        ("stage_customers", "view", view_counts[0]),
+        ("stage_incident_log", "view", view_counts[1]),
     ]
-    for name in MART_TABLES:
-        rows.append((name, "table", sinks.materialize(marts[name], name, "table")))
+    rows += [(name, "table", counts[name]) for name in MART_TABLES]
     sinks.materialize(quality.quality_report(log, as_of), "security_quality_report", "table")
     return _status_frame(spark, rows, "object_name string, kind string, row_count bigint")
 
@@ -200,12 +208,11 @@ DASHBOARD_TABLES = [
 ]
 
 
-def dashboard_tables_publish(spark: SparkSession, base: str) -> DataFrame:
+def dashboard_tables_publish(spark: SparkSession, base: str, parallelism: int = 4) -> DataFrame:
     """Precompute the web dashboard figures as tables replaced in full; one row per table."""
-    rows = []
-    for name in DASHBOARD_TABLES:
-        df = getattr(account_jobs, name)(spark, base)
-        rows.append((name, sinks.materialize(df, name, "table")))
+    frames = {name: getattr(account_jobs, name)(spark, base) for name in DASHBOARD_TABLES}
+    counts = sinks.materialize_all(frames, "table", parallelism)
+    rows = [(name, counts[name]) for name in DASHBOARD_TABLES]
     return _status_frame(spark, rows, "object_name string, row_count bigint")
 
 

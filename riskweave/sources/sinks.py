@@ -31,6 +31,20 @@ def materialize(df: DataFrame, name: str, kind: str = "table") -> int | None:
     return spark.table(name).count()
 
 
+def materialize_all(frames: dict[str, DataFrame], kind: str = "table", parallelism: int = 4) -> dict[str, int | None]:
+    """Publish several independent results at once; returns each name's row count.
+
+    Each write is its own Spark job; submitting them from a few threads lets
+    the scheduler run their stages side by side, so small marts fill idle
+    cores instead of waiting for each other.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        futures = {name: pool.submit(materialize, df, name, kind) for name, df in frames.items()}
+        return {name: fut.result() for name, fut in futures.items()}
+
+
 def export_csv(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with a header CSV of ``df``."""
     df.write.mode("overwrite").option("header", True).csv(path)
