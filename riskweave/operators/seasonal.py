@@ -53,21 +53,20 @@ def _profile(base: DataFrame, key: str, extra=()):
     )
 
 
-def _hourly_raw(log: DataFrame) -> DataFrame:
+def _hourly_from(base: DataFrame) -> DataFrame:
     def attack_n(name):
         return F.sum(F.when(F.col("attack_type") == name, F.col("n")).otherwise(0)).cast("bigint")
 
     return _profile(
-        base_groups(log),
+        base,
         "hour_of_day",
         (attack_n("Malware").alias("malware_incidents"), attack_n("DDoS").alias("ddos_incidents"),
          attack_n("Intrusion").alias("intrusion_incidents")),
     )
 
 
-def hourly_pattern(log: DataFrame) -> DataFrame:
-    h = _hourly_raw(log)
-    return h.select(
+def _hourly(base: DataFrame) -> DataFrame:
+    return _hourly_from(base).select(
         F.col("hour_of_day").cast("int"),
         "total_incidents",
         round_mean("raw_severity", 2).alias("avg_hourly_severity"),
@@ -78,10 +77,9 @@ def hourly_pattern(log: DataFrame) -> DataFrame:
     )
 
 
-def weekday_pattern(log: DataFrame) -> DataFrame:
-    d = _profile(base_groups(log), "day_of_week")
+def _weekday(base: DataFrame) -> DataFrame:
     names = F.array(*[F.lit(n) for n in DAY_NAMES])
-    return d.select(
+    return _profile(base, "day_of_week").select(
         F.element_at(names, F.col("day_of_week") + 1).alias("day_name"),
         F.col("day_of_week").cast("int"),
         "total_incidents",
@@ -90,10 +88,9 @@ def weekday_pattern(log: DataFrame) -> DataFrame:
     )
 
 
-def monthly_pattern(log: DataFrame) -> DataFrame:
-    m = _profile(base_groups(log), "month_of_year")
+def _monthly(base: DataFrame) -> DataFrame:
     names = F.array(*[F.lit(n) for n in MONTH_NAMES])
-    return m.select(
+    return _profile(base, "month_of_year").select(
         F.element_at(names, F.col("month_of_year")).alias("month_name"),
         F.col("month_of_year").cast("int"),
         "total_incidents",
@@ -102,6 +99,21 @@ def monthly_pattern(log: DataFrame) -> DataFrame:
     )
 
 
+def hourly_pattern(log: DataFrame) -> DataFrame:
+    """Volume, mean severity, customers reached and attack counts per hour of day."""
+    return _hourly(base_groups(log))
+
+
+def weekday_pattern(log: DataFrame) -> DataFrame:
+    """Profile per weekday, Sunday 0 to Saturday 6, with English day names."""
+    return _weekday(base_groups(log))
+
+
+def monthly_pattern(log: DataFrame) -> DataFrame:
+    """Profile per month of the year, all years pooled, with English month names."""
+    return _monthly(base_groups(log))
+
+
 def quarterly_growth(log: DataFrame) -> DataFrame:
     """Quarterly profile with growth over the nearest lower quarter present.
 
@@ -137,22 +149,29 @@ def _peak(profile: DataFrame, key: str, label, dimension: str, description: str)
     )
 
 
-def seasonal_peaks(log: DataFrame) -> DataFrame:
-    """Busiest hour, weekday and month (ties go to the lowest number)."""
+def _peaks(base: DataFrame) -> DataFrame:
     return (
-        _peak(hourly_pattern(log), "hour_of_day", F.col("hour_of_day"), "Hourly", "Peak attack hour")
-        .unionByName(_peak(weekday_pattern(log), "day_of_week", F.col("day_name"), "Daily", "Peak attack day"))
-        .unionByName(
-            _peak(monthly_pattern(log), "month_of_year", F.col("month_name"), "Monthly", "Peak attack month")
-        )
+        _peak(_hourly(base), "hour_of_day", F.col("hour_of_day"), "Hourly", "Peak attack hour")
+        .unionByName(_peak(_weekday(base), "day_of_week", F.col("day_name"), "Daily", "Peak attack day"))
+        .unionByName(_peak(_monthly(base), "month_of_year", F.col("month_name"), "Monthly", "Peak attack month"))
     )
 
 
+def seasonal_peaks(log: DataFrame) -> DataFrame:
+    """Busiest hour, weekday and month (ties go to the lowest number).
+
+    The three profiles derive from one base aggregation, so the log is
+    scanned and pre-aggregated once.
+    """
+    return _peaks(base_groups(log))
+
+
 def seasonal_report(log: DataFrame, as_of: datetime = AS_OF) -> DataFrame:
     """A JSON summary row of peaks and totals, then one JSON row per hour of day."""
     json_opts = {"ignoreNullFields": "false"}
-    hourly = _hourly_raw(log)
-    peaks = seasonal_peaks(log).agg(
+    base = base_groups(log)
+    hourly = _hourly_from(base)
+    peaks = _peaks(base).agg(
         *[
             F.max(F.when(F.col("time_dimension") == dim, F.col("peak_time"))).alias(name)
             for dim, name in (("Hourly", "peak_hour"), ("Daily", "peak_day"), ("Monthly", "peak_month"))
