@@ -69,3 +69,25 @@ def test_prediction_export_scores_open_contracts(spark, sf_mid, scratch):
     # A second run reuses the saved model and gives the same bands.
     again = pipelines.churn_prediction_export(spark, sf_mid, out_dir=out)
     assert again.exceptAll(bands).count() == 0
+
+
+def test_held_out_accounts_are_ranked_well(features):
+    train, held_out = features.randomSplit([0.8, 0.2], seed=7)
+    model = churn.train_churn_model(train)
+    scored = churn.churn_probabilities(model, held_out).withColumn("label", F.col("churned").cast("double"))
+    auc = BinaryClassificationEvaluator(
+        rawPredictionCol="churn_probability", labelCol="label", metricName="areaUnderROC"
+    ).evaluate(scored)
+    assert auc >= 0.9
+
+
+def test_daily_run_appends_its_alerts_and_returns_the_digest(spark, sf_small, scratch):
+    out = os.path.join(scratch, "daily-run")
+    digest = pipelines.daily_churn_alert_run(spark, sf_small, out_dir=out)
+    rows = digest.collect()
+    logged = spark.read.parquet(os.path.join(out, "alert_log"))
+    assert logged.count() == len(rows)
+    if rows:
+        assert {r.total_alerts for r in rows} == {len(rows)}
+        assert {r.critical_alerts for r in rows} == {sum(r.priority == "CRITICAL" for r in rows)}
+    assert logged.filter(F.col("churn_probability") > 1).count() == 0
