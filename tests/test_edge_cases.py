@@ -3,7 +3,6 @@
 from datetime import date, datetime, timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
 from riskweave.operators import churn, clustering, health, quality, reports, security, sequences, staging
 from riskweave.sources.schemas import ACCOUNTS, FEEDBACK, INCIDENTS, PRODUCT_USAGE, SECURITY_EVENTS, TICKETS
