@@ -59,8 +59,10 @@ def load_raw_tables(
     table replaces its earlier version on rerun; names without a file are
     reported as missing.  Returns one status row per requested name.
     """
+    from riskweave.sources.sinks import materialize_all
+
     names = list(RAW_TABLES) if names is None else names
-    statuses = []
+    frames, missing = {}, set()
     for name in names:
         path = f"{base_uri.rstrip('/')}/{name}.{file_format}"
         try:
@@ -70,12 +72,16 @@ def load_raw_tables(
                 df = spark.read.format(file_format).load(path)
         except AnalysisException as err:
             if _missing_path(err):
-                statuses.append((name, "missing", None))
+                missing.add(name)
                 continue
             raise
-        table = f"{database}.{name}" if database else name
-        df.write.mode("overwrite").saveAsTable(table)
-        statuses.append((name, "loaded", spark.table(table).count()))
+        frames[f"{database}.{name}" if database else name] = df
+    counts = materialize_all(frames, "table")
+    statuses = [
+        (name, "missing", None) if name in missing
+        else (name, "loaded", counts[f"{database}.{name}" if database else name])
+        for name in names
+    ]
     schema = "table_name string, status string, row_count bigint"
     return spark.createDataFrame(statuses, schema)
 
