@@ -127,7 +127,16 @@ def rating(rate: str | Column, excellent: float, good: float, fair: float) -> Co
     )
 
 
-def right_closed_band(c: str | Column, edges: list[tuple[float, float, str]]) -> Column:
-    """Label by right-closed intervals ``(lo, hi]``; values in no interval get NULL."""
+def right_closed_band(c: str | Column, edges: list[tuple[float, float, str]], include_lowest: bool = False) -> Column:
+    """Label by right-closed intervals ``(lo, hi]``; values in no interval get NULL.
+
+    With ``include_lowest`` the first interval is closed on the left too, so
+    a value equal to the lowest edge (a score of exactly 0) gets the first label
+    instead of NULL.
+    """
     c = col(c)
-    return first_match(*[((c > lo) & (c <= hi), label) for lo, hi, label in edges])
+    cases = []
+    for i, (lo, hi, label) in enumerate(edges):
+        low_ok = (c >= lo) if (include_lowest and i == 0) else (c > lo)
+        cases.append((low_ok & (c <= hi), label))
+    return first_match(*cases)
