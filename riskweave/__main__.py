@@ -1,6 +1,7 @@
 """Run one job from the command line.
 
-    spark-submit -m riskweave JOB RAW_DIR [--output PATH] [--format parquet|csv|show]
+    python -m riskweave JOB RAW_DIR [--output PATH] [--format parquet|csv|show]
+    spark-submit --py-files riskweave.zip riskweave/__main__.py JOB RAW_DIR ...
 
 ``RAW_DIR`` is the folder holding the raw tables.  The result is written to
 ``--output`` (replacing what is there) or shown.  Session settings come from
