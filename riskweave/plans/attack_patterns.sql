@@ -9,7 +9,7 @@ WITH grp AS (
   SELECT customer_id, av, iv, sv,
     CAST(hour(incident_timestamp) AS INTEGER) AS hr,
     CAST(dayofweek(incident_timestamp) AS INTEGER) AS dw,
-    CASE WHEN severity_level = 'Low' AND next_attack_type IS NOT NULL AND minutes_to_next <= 30
+    CASE WHEN severity_level = 'Low' AND minutes_to_next <= 30
            THEN 'Potential Escalation'
          WHEN prev_attack_type = 'Intrusion' AND attack_type = 'Malware' AND minutes_since_prev <= 60
            THEN 'Intrusion to Malware'
