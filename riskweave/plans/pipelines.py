@@ -31,7 +31,6 @@ from riskweave.plans import accounts as account_jobs
 from riskweave.plans.common import raw, staged_cases, staged_log
 from riskweave.session import ensure_checkpoint_dir, job_dir
 from riskweave.sources import ingest, sinks
-from riskweave.sources.schemas import SECURITY_EVENTS
 from riskweave.sources.tables import table_path
 from riskweave.streaming import landing
 
@@ -58,7 +57,7 @@ def land_incident_log(spark: SparkSession, base: str, out_path: str) -> DataFram
     The raw log is read with its declared schema, columns matched by name.
     Rows with NULL, 1970 or future timestamps keep their own date partitions.
     """
-    raw_log = spark.read.schema(SECURITY_EVENTS).parquet(table_path(base, "security_events"))
+    raw_log = raw(spark, base, "security_events")
     staged = landing.landed_columns(staging.stage_incident_log(raw_log))
     # Range partitioning on (date, id) gives each task a contiguous slice: a
     # busy day is split over many tasks and each task writes few partitions,

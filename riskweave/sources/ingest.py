@@ -21,13 +21,14 @@ def _missing_path(err: Exception) -> bool:
 
 
 def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             missing_ok: bool = False) -> DataFrame:
+             missing_ok: bool = False, renames: dict[str, str] | None = None) -> DataFrame:
     """Read a header CSV; columns are matched to ``schema`` by name, not position.
 
     Every field is read as text first and converted with ``try_cast``, so a bad
-    value becomes NULL instead of failing the job or shifting columns.  Without
-    a schema the types are inferred.  A missing file gives an empty table when
-    ``missing_ok``.
+    value becomes NULL instead of failing the job or shifting columns.  Header
+    names in ``renames`` are mapped to schema names first; schema columns
+    missing from the file become typed NULLs.  Without a schema the types are
+    inferred.  A missing file gives an empty table when ``missing_ok``.
     """
     try:
         if schema is None:
@@ -37,6 +38,9 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
         if missing_ok and _missing_path(err) and schema is not None:
             return spark.createDataFrame([], schema)
         raise
+    for header, column in (renames or {}).items():
+        if header in text.columns and column not in text.columns:
+            text = text.withColumnRenamed(header, column)
     present = set(text.columns)
     cols = [
         (F.col(f.name).try_cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType))
