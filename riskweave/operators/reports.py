@@ -216,31 +216,31 @@ def top_threat_ips(log: DataFrame, k: int = 20) -> DataFrame:
     )
     top = counts.orderBy(F.col("incidents").desc(), F.col("source_ip").asc()).limit(k)
     chosen = events.join(F.broadcast(top.select("source_ip")), "source_ip", "left_semi")
-    first_seen = (
-        chosen.filter(F.col("attack_type").isNotNull())
-        .groupBy("source_ip", "attack_type")
-        .agg(
-            F.min(
-                F.struct(
-                    F.col("incident_timestamp").isNull().alias("no_ts"),
-                    F.col("incident_timestamp").alias("ts"),
-                    F.col("incident_id").alias("id"),
-                )
-            ).alias("seen")
+    seen = F.struct(
+        F.col("incident_timestamp").isNull().alias("no_ts"),
+        F.col("incident_timestamp").alias("ts"),
+        F.col("incident_id").alias("id"),
+    )
+    # One pass over the chosen addresses' events: each event counts once under its
+    # attack type (with its first-seen position) and once under its severity.
+    per_value = (
+        chosen.select(
+            "source_ip",
+            F.inline(F.array(
+                F.struct(F.lit("a").alias("kind"), F.col("attack_type").alias("value"), seen.alias("seen")),
+                F.struct(F.lit("s").alias("kind"), F.col("severity_level").alias("value"), seen.alias("seen")),
+            )),
         )
-        .groupBy("source_ip")
-        .agg(F.array_sort(F.collect_list(F.struct("seen", "attack_type"))).alias("_order"))
-        .select("source_ip", F.transform("_order", lambda x: x["attack_type"]).alias("attack_types"))
-    )
-    severity = (
-        chosen.filter(F.col("severity_level").isNotNull())
-        .groupBy("source_ip", "severity_level")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("source_ip")
-        .agg(_count_map(F.collect_list(F.struct("severity_level", "n"))).alias("severity_counts"))
+        .filter(F.col("value").isNotNull())
+        .groupBy("source_ip", "kind", "value")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("seen").alias("seen"))
     )
+    details = per_value.groupBy("source_ip").agg(
+        F.array_sort(F.collect_list(F.when(F.col("kind") == "a", F.struct("seen", "value")))).alias("_order"),
+        _count_map(F.collect_list(F.when(F.col("kind") == "s", F.struct("value", "n")))).alias("severity_counts"),
+    ).select("source_ip", F.transform("_order", lambda x: x["value"]).alias("attack_types"), "severity_counts")
     rank = F.row_number().over(Window.orderBy(F.col("incidents").desc(), F.col("source_ip").asc()))
-    out = top.join(first_seen, "source_ip", "left").join(severity, "source_ip", "left")
+    out = top.join(details, "source_ip", "left")
     types = F.coalesce(F.col("attack_types"), F.array().cast("array<string>"))
     return out.select(
         rank.cast("int").alias("rank"),
