@@ -247,9 +247,11 @@ def daily_churn_alert_run(spark: SparkSession, base: str, out_dir: str | None =
     root = out_dir or f"{job_dir(spark, 'daily_churn_alert_run')}/{_source_key(base)}"
     features = _features_table(spark, base, as_of)
     model = churn.train_churn_model(features, f"{root}/model", model_config)
-    scored = churn.churn_probabilities(model, features.filter(F.col("churned") == 0))
-    live = churn.under_contract(raw(spark, base, "accounts"), as_of).select("customer_id")
-    predictions = scored.join(live, "customer_id", "inner").select("customer_id", "churn_probability")
+    # Not churned means the contract ends after as_of or has no end date: the
+    # accounts still under contract.
+    predictions = churn.churn_probabilities(model, features.filter(F.col("churned") == 0)).select(
+        "customer_id", "churn_probability"
+    )
     signals = alerts.risk_signals(
         predictions, raw(spark, base, "accounts"), raw(spark, base, "tickets"), raw(spark, base, "incidents"),
         raw(spark, base, "usage_daily"), as_of,
