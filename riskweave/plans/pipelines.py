@@ -9,8 +9,9 @@ executor never forces a recomputation from the raw files.
 from __future__ import annotations
 
 import hashlib
-from datetime import datetime
+from datetime import date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +21,7 @@ from riskweave.operators import (
     churn,
     clustering,
     health,
+    profile_state,
     quality,
     reports,
     seasonal,
@@ -90,6 +92,37 @@ def incident_log_stream_landing(
     return landing.read_landed(spark, out_path)
 
 
+def read_profile_state(spark: SparkSession, state_path: str) -> DataFrame | None:
+    """The stored profile state, or None before its first refresh."""
+    try:
+        return spark.read.parquet(state_path)
+    except AnalysisException:
+        return None
+
+
+def incident_profile_incremental(
+    spark: SparkSession, base: str, as_of: datetime = AS_OF, root: str | None = None,
+    dates: list[date] | None = None,
+) -> DataFrame:
+    """Daily incident profiles that read only what is new in the log.
+
+    Three steps, each cheap on a long history: the streaming landing appends
+    just the raw files not seen before (its checkpoint makes this exactly
+    once); the profile state recomputes only the stale day partitions; the
+    profile merges the state with recency counts from the last month of
+    landed days.  ``dates`` forces days to be recomputed, e.g. after late rows.
+    The result equals ``incident_profile`` over the whole log.
+    """
+    ensure_checkpoint_dir(spark)
+    root = root or f"{job_dir(spark, 'incident_profile_incremental')}/{_source_key(base)}"
+    source = landing.exact_glob(table_path(base, "security_events"))
+    landing.start_stream_landing(spark, source, f"{root}/landed", f"{root}/landing-checkpoint").awaitTermination()
+    landed = landing.read_landed(spark, f"{root}/landed")
+    state_path = f"{root}/state"
+    profile_state.refresh_profile_state(landed, read_profile_state(spark, state_path), state_path, dates)
+    return profile_state.merged_profile(spark.read.parquet(state_path), landed, as_of)
+
+
 # --- security marts -----------------------------------------------------------
 
 MART_TABLES = [
