@@ -36,8 +36,17 @@ def test_usage_filter_reaches_the_scan(spark, sf_small):
 
 
 def test_neighbour_window_is_not_partitioned_by_customer_alone(spark, sf_small):
+    import re
+
+    from riskweave.operators import sequences
+    from riskweave.plans.common import staged_log
+
+    # Default: the events arrive as checkpointed range slices, and no exchange is
+    # keyed by the customer alone.
     plan = _plan(security.attack_chains(spark, sf_small))
-    assert "hashpartitioning(customer_id#" in plan and "_bucket" in plan
+    assert "_part" in plan and not re.search(r"hashpartitioning\(customer_id#\d+L?, \d+\)", plan)
+    hourly = _plan(sequences.attack_chains(staged_log(spark, sf_small), bucket_unit="hour"))
+    assert "hashpartitioning(customer_id#" in hourly and "_bucket" in hourly
 
 
 def test_approximate_reach_within_five_percent_and_repeatable(spark, sf_mid):
