@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,11 +38,13 @@ def has_shared_dir(spark: SparkSession) -> bool:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    Jobs write checkpoints, models and default outputs below it, so every
-    executor sees them and they survive the loss of an executor.
+    Jobs write checkpoints, models and default outputs below it, so every executor sees
+    them and they survive the loss of an executor.  A local session without the setting
+    gets a new temporary folder; any other must name a shared one.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.split("[")[0] == "local":
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="riskweave-shared-"))
         path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
