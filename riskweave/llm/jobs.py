@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.llm import bpe, decontaminate, quality_outliers, sharding
+from riskweave.llm import bpe, decontaminate, licenses, near_duplicates, quality_outliers, secrets, sharding
 from riskweave.llm.frames import read_table
 
 
@@ -65,3 +65,30 @@ def training_shards(spark: SparkSession, base: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def license_findings(spark: SparkSession, base: str) -> DataFrame:
+    """The licences that each document states."""
+    return licenses.recognise_licenses(read_table(spark, base, "documents"))
+
+
+def near_duplicate_classes(spark: SparkSession, base: str) -> DataFrame:
+    """The class of near duplicates of each document, and its number of links."""
+    return near_duplicates.link_near_duplicates(read_table(spark, base, "documents"))
+
+
+def secret_spans(spark: SparkSession, base: str) -> DataFrame:
+    """Counts and places of the credentials in each document."""
+    found = secrets.find_secrets(read_table(spark, base, "documents"))
+    count = lambda kind: F.size(F.filter("known", lambda span: span["kind"] == kind)).cast("long")
+    listed = lambda spans: F.array_join(
+        F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ","
+    )
+    return found.select(
+        "doc_id",
+        count("assign").alias("n_assign"),
+        count("access").alias("n_access"),
+        count("hex").alias("n_hex"),
+        F.sha2(listed("known").cast("binary"), 256).alias("base_sha256"),
+        listed(F.array_sort(F.concat("known", "random"))).alias("spans"),
+    )

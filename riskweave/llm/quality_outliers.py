@@ -83,11 +83,21 @@ def _grouped(vectors: DataFrame, language: str, source: str) -> DataFrame:
     )
 
 
+def _regrouped(joined: DataFrame) -> DataFrame:
+    """The same rows under a key that Spark takes for a new one.
+
+    Rows joined by group lie where the join put them, and an aggregate on the same key
+    would work on a large group in that one task.  On a new key, rows are first
+    aggregated where they are, and the join may split the group.
+    """
+    return joined.withColumn("_group", F.concat("_group", F.lit("")))
+
+
 def _start(rows: DataFrame) -> DataFrame:
     """Medians and median absolute deviations of each group, as a first estimate."""
     medians = rows.groupBy("_group").agg(*(F.percentile_approx(x, 0.5).alias(f"m{i}") for i, x in enumerate(X)))
     spreads = (
-        rows.join(medians, "_group")
+        _regrouped(rows.join(medians, "_group"))
         .groupBy("_group", "m0", "m1", "m2")
         .agg(*(F.percentile_approx(F.abs(F.col(x) - F.col(f"m{i}")), 0.5).alias(f"s{i}") for i, x in enumerate(X)))
     )
@@ -103,9 +113,9 @@ def _start(rows: DataFrame) -> DataFrame:
 
 def _concentrate(rows: DataFrame, estimate: DataFrame) -> DataFrame:
     """Fit each group anew to the rows that lie closest under ``estimate``."""
-    measured = rows.join(estimate, "_group").select("_group", *X, _squared_distance().alias("d2"))
+    measured = _regrouped(rows.join(estimate, "_group")).select("_group", *X, _squared_distance().alias("d2"))
     reach = measured.groupBy("_group").agg(F.percentile_approx("d2", CORE, 10000).alias("reach"))
-    core = measured.join(reach, "_group").where("d2 <= reach")
+    core = _regrouped(measured.join(reach, "_group").where("d2 <= reach"))
     fitted = core.groupBy("_group").agg(
         *(F.avg(x).alias(f"m{i}") for i, x in enumerate(X)),
         *(F.covar_pop(X[i], X[j]).alias(f"c{i}{j}") for i, j in PAIRS),
@@ -128,7 +138,7 @@ def robust_distances(vectors: DataFrame, language: str = "lang", source: str = "
     estimate = _start(rows).checkpoint()
     for _ in range(STEPS):
         estimate = _concentrate(rows, estimate).checkpoint()
-    measured = rows.join(estimate, "_group").select("_group", _squared_distance().alias("d2"))
+    measured = _regrouped(rows.join(estimate, "_group")).select("_group", _squared_distance().alias("d2"))
     scale = measured.groupBy("_group").agg((F.percentile_approx("d2", 0.5, 10000) / CHI_SQUARED_MEDIAN).alias("scale"))
     final = estimate.join(scale, "_group")
     return (
