@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.llm import bpe, decontaminate, licenses, near_duplicates, quality_outliers, secrets, sharding
+from riskweave.llm import (
+    bpe,
+    decontaminate,
+    licenses,
+    line_dedup,
+    near_duplicates,
+    quality_outliers,
+    secrets,
+    sharding,
+    toxicity,
+)
 from riskweave.llm.frames import read_table
 
 
@@ -92,3 +102,23 @@ def secret_spans(spark: SparkSession, base: str) -> DataFrame:
         F.sha2(listed("known").cast("binary"), 256).alias("base_sha256"),
         listed(F.array_sort(F.concat("known", "random"))).alias("spans"),
     )
+
+
+def unrepeated_texts(spark: SparkSession, base: str) -> DataFrame:
+    """The documents without passages that an earlier document holds, and how many lines went."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    return line_dedup.remove_repeated_passages(docs).select("doc_id", "n_removed", "text")
+
+
+def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
+    """The toxicity score of every document, from a model fitted to three quarters of the labels."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
+    model = toxicity.train(docs, read_table(spark, base, "labels").where(~held_out))
+    return toxicity.score(docs, model).select(
+        "doc_id",
+        F.coalesce(held_out, F.lit(False)).alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.CUTOFF).cast("int").alias("predicted"),
+        "worst_word",
+    )
