@@ -61,12 +61,12 @@ def _multipliers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def min_hashes(shingles: list[np.ndarray], n: int = BANDS * BAND_ROWS) -> np.ndarray:
-    """One row of ``n`` 32-bit MinHash values for each non-empty shingle set."""
+    """One row of ``n`` MinHash values, cut to 16 bits, for each non-empty shingle set."""
     flat = np.concatenate(shingles)
     starts = np.cumsum([0] + [len(s) for s in shingles[:-1]])
-    out = np.empty((n, len(shingles)), dtype=np.uint32)
+    out = np.empty((n, len(shingles)), dtype=np.uint16)
     for i, (a, b) in enumerate(zip(*_multipliers(n))):
-        out[i] = np.minimum.reduceat(((flat * a + b) >> np.uint64(32)).astype(np.uint32), starts)
+        out[i] = np.minimum.reduceat(((flat * a + b) >> np.uint64(32)).astype(np.uint32), starts) & 0xFFFF
     return np.ascontiguousarray(out.T)
 
 
@@ -104,7 +104,7 @@ def _signatures(docs: DataFrame) -> DataFrame:
 
 def _band_hashes() -> Column:
     """Array of one hash for each band of MinHash values."""
-    width = 4 * BAND_ROWS
+    width = 2 * BAND_ROWS
     return F.transform(
         F.sequence(F.lit(0), F.lit(BANDS - 1)),
         lambda band: F.xxhash64(band, F.substring(F.col("hashes"), band * width + 1, F.lit(width))),
@@ -134,7 +134,7 @@ def _runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Tab
 
 
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint32).reshape(len(column), -1)
+    return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint16).reshape(len(column), -1)
 
 
 def _candidates(table: pa.Table, hashes: np.ndarray, fewest: dict) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -304,7 +304,8 @@ def link_near_duplicates(
     )
 
     wanted = met.groupBy("node").agg(F.collect_list(F.struct("bucket", "band", "own", "one", "two")).alias("places"))
-    chosen = named.join(rows_of_texts(texts), ["node", "doc_id"]).join(wanted, "node").dropDuplicates(["node"])
+    holders = texts.select("node", F.col("least_id").alias("doc_id"), "copies", "hashes").join(wanted, "node")
+    chosen = named.join(holders, ["node", "doc_id"]).dropDuplicates(["node"])
     verifying = (
         _shingle_sets(chosen)
         .select("node", "hashes", "copies", "shingles", F.explode("places").alias("place"))
@@ -339,7 +340,3 @@ def link_near_duplicates(
         own.alias("is_first"),
     )
 
-
-def rows_of_texts(texts: DataFrame) -> DataFrame:
-    """For each text the id of one document that holds it."""
-    return texts.select("node", F.col("least_id").alias("doc_id"), "copies", "hashes")
