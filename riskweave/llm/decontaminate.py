@@ -25,7 +25,7 @@ WINDOW_WORDS = 10
 #: Benchmark text in one automaton; a larger benchmark is scanned for in several passes.
 PART_BYTES = 16 << 20
 
-WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 #: Over UTF-8 bytes: lower case for A-Z, a space for every other byte that is in no word.
 _TO_WORDS = bytes(
     b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256)
@@ -174,7 +174,7 @@ def _merged(found: DataFrame, text: str) -> DataFrame:
             ),
         ).otherwise(F.concat(done, F.array(x))),
     )
-    pattern = F.lit(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+    pattern = F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
     words = lambda x: F.regexp_count(F.substring(F.col(text), x["start"] + 1, x["end"] - x["start"]), pattern)
     return (
         found.withColumns({"spans": joined, "items": F.array_sort(F.array_union("_items", "items"))})

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskweave.llm import (
     bpe,
+    chat_tree,
     decontaminate,
     licenses,
     line_dedup,
@@ -84,7 +85,7 @@ def license_findings(spark: SparkSession, base: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, base: str) -> DataFrame:
     """The class of near duplicates of each document, and its number of links."""
-    return near_duplicates.link_near_duplicates(read_table(spark, base, "documents"))
+    return near_duplicates.link_near_duplicates(read_table(spark, base, "documents")).drop("node")
 
 
 def secret_spans(spark: SparkSession, base: str) -> DataFrame:
@@ -122,3 +123,18 @@ def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
         (F.col("score") >= toxicity.CUTOFF).cast("int").alias("predicted"),
         "worst_word",
     )
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Turn counts and digests of conversations, read back from their packed token streams."""
+    tokens = bpe.read_ranks()
+    read = chat_tree.read_conversations(chat_tree.pack_conversations(turns, tokens), tokens)
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("turns_sha256"),
+        F.length("trained_text").cast("long").alias("loss_chars"),
+        F.sha2(F.col("trained_text").cast("binary"), 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )

@@ -102,9 +102,9 @@ def remove_repeated_passages(
     )
     keyed = docs.drop("n_removed").withColumn("_document", key)
     unique = keyed.where(F.col(text).isNotNull()).select(F.col("_document").alias("document"), F.col(text).alias("text"))
-    found = repeated_lines(unique).where(F.size("lines") > 0)
-    joined = keyed.join(found, keyed["_document"] == found["document"], "left").drop("document", "_document")
-    edited = F.when(F.col("lines").isNull(), F.struct(F.col(text).alias("text"), F.lit(0).alias("n_removed")))
+    found = repeated_lines(unique).where(F.size("lines") > 0).withColumnRenamed("lines", "_lines")
+    joined = keyed.join(found, keyed["_document"] == found["document"], "left").drop(found["document"], "_document")
+    edited = F.when(F.col("_lines").isNull(), F.struct(F.col(text).alias("text"), F.lit(0).alias("n_removed")))
     return (
         joined.withColumn("_edited", edited.otherwise(_without_blocks(text, block_words)))
         .withColumns({text: F.col("_edited.text"), "n_removed": F.col("_edited.n_removed")})
@@ -122,7 +122,7 @@ def _without_blocks(text: str, block_words: int):
         aggregate(
             concat(transform(split(`{text}`, '\\n'), (value, i) -> struct(
                 value,
-                array_contains(lines, i) as common,
+                array_contains(_lines, i) as common,
                 trim(value) = '' as blank,
                 size(regexp_extract_all(value, '\\\\S+', 0)) as words)),
                 array(struct('' as value, false as common, false as blank, 0 as words))),

@@ -251,9 +251,9 @@ def link_near_duplicates(
     threshold: float = THRESHOLD,
     tolerance: float = TOLERANCE,
 ) -> DataFrame:
-    """Per document: ``doc_id``, ``class_id``, ``n_links``, ``n_text_links`` and ``is_first``.
+    """Per document: ``doc_id``, ``node``, ``class_id``, ``n_links``, ``n_text_links`` and ``is_first``.
 
-    Two documents are linked when the Jaccard similarity of their shingle sets is at least
+    ``node`` is a digest of the text.  Two documents are linked when the Jaccard similarity of their shingle sets is at least
     ``threshold``.  ``class_id`` is the smallest doc_id among all documents connected by
     links, and ``is_first`` marks one document of each class: the one with that id.
     ``n_links`` counts linked documents, copies of the own text included; ``n_text_links``
@@ -334,9 +334,29 @@ def link_near_duplicates(
     own = F.coalesce(F.col("first.row") == F.col("row"), F.lit(True))
     return rows.join(classes, "node", "left").select(
         "doc_id",
+        "node",
         F.when(F.col("first").isNull(), F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("class_id"),
         (F.coalesce("copies", F.lit(1)) - 1 + F.coalesce("documents", F.lit(0))).alias("n_links"),
         F.coalesce("texts", F.lit(0)).cast("long").alias("n_text_links"),
         own.alias("is_first"),
     )
 
+
+
+def keep_first_of_each_class(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+    """``docs`` with one document of each class of near duplicates.
+
+    Documents without near duplicates stay, those with an empty or a null text too.
+    """
+    keys = (
+        link_near_duplicates(docs, text, doc_id)
+        .groupBy(F.col("doc_id").alias("_id"), F.col("node").alias("_node"))
+        .agg(F.max("is_first").alias("_first"), F.count("*").alias("_rows"), F.max("n_links").alias("_links"))
+        .where("_first")
+    )
+    named = docs.withColumn("_text", F.unhex(F.md5(F.coalesce(F.col(text), F.lit("")).cast("binary"))))
+    kept = named.join(keys, F.col(doc_id).eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_node")))
+    # a repeated row is its own near duplicate; only these rows are compared with each other
+    repeated = (F.col("_rows") > 1) & (F.col("_links") > 0)
+    once = kept.where(~repeated).union(kept.where(repeated).dropDuplicates(["_id", "_node"]))
+    return once.select(*docs.columns)

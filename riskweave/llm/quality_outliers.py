@@ -143,7 +143,7 @@ def robust_distances(vectors: DataFrame, language: str = "lang", source: str = "
     final = estimate.join(scale, "_group")
     return (
         grouped.join(final, "_group", "left")
-        .withColumn("distance", _squared_distance() / F.greatest("scale", F.lit(1e-9)))
+        .withColumn("distance", _squared_distance() / F.greatest("scale", F.lit(1.0)))
         .select(*vectors.columns, "distance")
     )
 

@@ -32,11 +32,15 @@ from riskweave.session import ensure_checkpoint_dir
 SAMPLE_DOCUMENTS = 30_000
 #: Example words of each kind, at most, and landmarks among them.
 INSULTS, OTHERS = 1_000, 12_000
-LANDMARKS = 500
+LANDMARKS = 800
 #: Expected number of words that are taken for insults by chance.
 BY_CHANCE = 0.01
 #: Weight of all examples of a kind against the size of the weights.
 COST = 2_000.0
+#: How much more clean words weigh, as a long text gives many chances for a false alarm.
+CLEAN_WEIGHT = 5.0
+#: Decision of the machine at which a word is an insult as likely as not, and the slope there.
+EVEN, SLOPE = 0.4, 4.0
 GAP_DISCOUNT = 0.5
 #: Places of a triple's second and third letter after its first, with the number of letters left out.
 TRIPLES = ((1, 2, 0), (1, 3, 1), (2, 3, 1), (1, 4, 2), (2, 4, 2), (3, 4, 2))
@@ -127,7 +131,7 @@ def kernel_vectors(words: list[str], columns: np.ndarray | None = None) -> tuple
 
 @dataclass(frozen=True)
 class Model:
-    """Weights of letter triples, and the decision at which a word is as likely an insult as not."""
+    """Weights of letter triples, and what is added to their sum."""
 
     triples: np.ndarray
     weights: np.ndarray
@@ -157,12 +161,24 @@ def _support_vectors(x: np.ndarray, y: np.ndarray, cost: np.ndarray, rounds: int
     return weights[:-1], float(weights[-1])
 
 
+def _nearness(words: list[str], marked: list[str]) -> np.ndarray:
+    """The kernel of each word with the closest of the marked ones."""
+    vectors, triples = kernel_vectors(marked)
+    parts = [kernel_vectors(words[i : i + 1000], triples)[0] @ vectors.T for i in range(0, len(words), 1000)]
+    return np.concatenate([part.max(axis=1) for part in parts])
+
+
 def fit(insults: list[str], others: list[str], landmarks: int = LANDMARKS) -> Model:
-    """Fit a model to example words; without any insult every text scores low."""
+    """Fit a model to example words; without any insult every text scores low.
+
+    Landmarks are insults and the clean words most like them.
+    """
     if not insults or not others:
         return Model(np.zeros(0, dtype=np.int64), np.zeros(0), -1.0)
-    chosen = insults[: landmarks // 2] + others[:: max(1, 2 * len(others) // landmarks)]
-    spanning, triples = kernel_vectors(chosen)
+    marked = insults[: landmarks // 2]
+    likeness = _nearness(others, marked)
+    nearest = [others[i] for i in np.argsort(-likeness, kind="stable")[: landmarks - len(marked)]]
+    spanning, triples = kernel_vectors(marked + nearest)
     # Nystrom: coordinates in the span of the landmarks, from their own kernel matrix
     values, axes = np.linalg.eigh((spanning @ spanning.T).astype(np.float64))
     kept = values > 1e-4 * values[-1]
@@ -170,7 +186,7 @@ def fit(insults: list[str], others: list[str], landmarks: int = LANDMARKS) -> Mo
     words = insults + others
     parts = [kernel_vectors(words[i : i + 1000], triples)[0] @ project for i in range(0, len(words), 1000)]
     y = np.array([1.0] * len(insults) + [-1.0] * len(others))
-    cost = np.where(y > 0, COST / len(insults), COST / len(others))
+    cost = np.where(y > 0, COST / len(insults), CLEAN_WEIGHT * COST / len(others))
     weights, bias = _support_vectors(np.concatenate(parts), y, cost)
     return Model(triples, project @ weights, bias)
 
@@ -234,7 +250,7 @@ def score(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
                 max(((decided[part], part) for word in words if len(word) > 2 for part in pieces(word)), default=(None, None))
                 for words in found
             ]
-            scores = [0.0 if value is None else float(1 / (1 + np.exp(-4 * value))) for value, _ in worst]
+            scores = [0.0 if value is None else float(1 / (1 + np.exp(-SLOPE * (value - EVEN)))) for value, _ in worst]
             return [pa.array(scores, pa.float64()), pa.array([word for _, word in worst], pa.string())]
 
         return compute
