@@ -2,7 +2,7 @@
 
 Labels mark whole documents, while an insult is a word.  So the different sentences of
 labelled documents are gathered first, clean if any clean document holds them.  A word
-that only toxic sentences hold, in more of them than chance would give any word, is an
+that only toxic sentences hold, after more different words than chance would give, is an
 example of an insult; words of clean sentences are counter-examples.
 
 The kernel of two words counts the letter triples they share, gaps allowed and discounted,
@@ -31,8 +31,8 @@ from riskweave.session import ensure_checkpoint_dir
 #: Labelled documents that a model is fitted to, at most.
 SAMPLE_DOCUMENTS = 30_000
 #: Example words of each kind, at most, and landmarks among them.
-INSULTS, OTHERS = 1_000, 12_000
-LANDMARKS = 800
+INSULTS, OTHERS = 1_000, 8_000
+LANDMARKS = 400
 #: Expected number of words that are taken for insults by chance.
 BY_CHANCE = 0.01
 #: Weight of all examples of a kind against the size of the weights.
@@ -194,7 +194,7 @@ def fit(insults: list[str], others: list[str], landmarks: int = LANDMARKS) -> Mo
 def example_words(labelled: DataFrame) -> tuple[list[str], list[str]]:
     """Insults and other words of labelled documents (``text``, ``toxic`` 0 or 1).
 
-    Copies of a passage count once, as sentences are compared before words are counted.
+    Copies of a passage count once, as words are counted by the different words before them.
     """
     ensure_checkpoint_dir(labelled.sparkSession)
     sentences = (
@@ -202,9 +202,15 @@ def example_words(labelled: DataFrame) -> tuple[list[str], list[str]]:
         .groupBy(F.trim("sentence").alias("sentence"))
         .agg(F.min("toxic").alias("toxic"))
     )
-    words = sentences.select("toxic", F.explode(F.array_distinct(F.split("sentence", r"[^\p{L}]+"))).alias("word"))
+    # an insult stands after many different words; a rare word of a copied and edited text doesn't
+    parts = F.split("sentence", r"[^\p{L}]+")
+    pairs = F.arrays_zip(parts.alias("word"), F.concat(F.array(F.lit("")), parts).alias("before"))
     counted = (
-        words.where(F.length("word").between(3, LONGEST_WORD))
+        sentences.select("toxic", F.explode(pairs).alias("pair"))
+        .select("toxic", "pair.word", "pair.before")
+        .where(F.length("word").between(3, LONGEST_WORD))
+        .groupBy("word", "before")
+        .agg(F.min("toxic").alias("toxic"))
         .groupBy("word")
         .agg(F.count("*").alias("held"), F.sum("toxic").alias("bad"))
         .checkpoint()
