@@ -85,7 +85,14 @@ def count_if(cond: Column) -> Column:
 
 
 def _diff_micros(start: str | Column, end: str | Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", col(start), col(end)).cast("double")
+    # Days and the time of day apart: zone-free times never pass through the session's
+    # zone, where an hour may be missing or double.
+    def of_day(c: Column) -> Column:
+        return (F.hour(c) * 3600 + F.minute(c) * 60).cast("double") + F.extract(F.lit("SECOND"), c).cast("double")
+
+    start, end = col(start), col(end)
+    days = F.datediff(F.to_date(end), F.to_date(start)).cast("double")
+    return F.round((days * 86400.0 + of_day(end) - of_day(start)) * 1e6, 0)
 
 
 def minutes_between(start: str | Column, end: str | Column) -> Column:

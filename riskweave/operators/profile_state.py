@@ -16,7 +16,6 @@ month of the log.  The merged profile equals
 
 from __future__ import annotations
 
-import re
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -60,44 +59,27 @@ def profile_state(landed: DataFrame) -> DataFrame:
     )
 
 
-_DAY_FOLDER = re.compile(r"/" + DAY + r"=([^/]+)/")
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-
-
-def _days(df: DataFrame) -> set:
-    """The day partition values of a table partitioned by day, from its file list.
-
-    The file list is what Spark's file index already holds on the driver, so no
-    job runs and no file is opened.
-    """
-    days = set()
-    for path in df.inputFiles():
-        found = _DAY_FOLDER.search(path)
-        if found:
-            value = found.group(1)
-            days.add(None if value == _NULL_FOLDER else date.fromisoformat(value))
-    return days
+LANDED_ROWS = "landed_rows"
 
 
 def days_to_refresh(landed: DataFrame, state: DataFrame | None, dates: list[date] | None = None) -> DataFrame:
     """The landed rows whose day partition of the state must be recomputed.
 
-    These are the days the state lacks, the state's latest day and every later
-    one (the last run may have seen that day only in part), the NULL day, and
-    any ``dates`` given for late rows landed into older days.  Without a state
-    every landed row is returned.
-
-    The stale days are worked out from the day partition values of the two
-    tables and become a filter on the partition column, so only those days of
-    the log are read.
+    A day is stale when the landed log now holds another number of rows for it than
+    the state was built from, however old the day is; ``dates`` adds days by hand.
+    The log only grows, so equal counts mean equal rows.  Counting reads no column of
+    the log but its partition, and the stale days become a filter on that partition.
+    Without a state every landed row is returned.
     """
     if state is None:
         return landed
-    known = _days(state) - {None}
-    latest = max(known, default=None)
-    stale = {d for d in _days(landed) - {None} if d not in known or (latest is not None and d >= latest)}
-    stale |= set(dates or ())
-    return landed.filter(F.col(DAY).isNull() | F.col(DAY).isin(sorted(stale)))
+    now = landed.groupBy(DAY).agg(F.count(F.lit(1)).alias("now"))
+    then = state.groupBy(F.col(DAY).alias("_day")).agg(F.max(LANDED_ROWS).alias("then"))
+    changed = now.join(then, F.col(DAY).eqNullSafe(F.col("_day")), "left").filter(~F.col("now").eqNullSafe(F.col("then")))
+    # One row per calendar day with new rows.
+    stale = {row[0] for row in changed.select(DAY).collect()} | set(dates or ())
+    days = F.col(DAY).isin(sorted(stale - {None}))
+    return landed.filter(days | F.col(DAY).isNull() if None in stale else days)
 
 
 def refresh_profile_state(
@@ -109,10 +91,13 @@ def refresh_profile_state(
     folder before the write, so the write no longer reads the state it
     replaces, and a lost executor recomputes from the checkpoint, not the log.
     Only the rewritten day partitions are replaced (dynamic partition overwrite).
+    Every row keeps the number of log rows its day was built from.
     """
-    fresh = profile_state(days_to_refresh(landed, state, dates)).checkpoint()
+    stale = days_to_refresh(landed, state, dates)
+    sizes = stale.groupBy(F.col(DAY).alias("_day")).agg(F.count(F.lit(1)).alias(LANDED_ROWS))
+    fresh = profile_state(stale).join(sizes, F.col(DAY).eqNullSafe(F.col("_day"))).drop("_day").checkpoint()
     (
-        fresh.repartition(DAY)
+        fresh.repartitionByRange(DAY, KEY)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(DAY)

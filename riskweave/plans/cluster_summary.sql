@@ -14,11 +14,11 @@ SELECT customer_cluster,
     WHEN 'Strong Defense' THEN 'Low - Maintain current posture'
     ELSE 'Medium - Standard monitoring' END AS cluster_priority,
   CASE customer_cluster
-    WHEN 'High Volume High Severity' THEN 'Deploy additional security controls, incident response team engagement'
-    WHEN 'Advanced Threat Targets' THEN 'Threat hunting, advanced detection rules, security assessment'
-    WHEN 'Poor Defense' THEN 'Security architecture review, prevention capability enhancement'
-    WHEN 'Low Volume High Severity' THEN 'Root cause analysis, targeted security measures'
-    WHEN 'Strong Defense' THEN 'Continue current practices, periodic review'
-    ELSE 'Regular monitoring and standard security practices' END AS recommended_actions
+    WHEN 'High Volume High Severity' THEN 'Open a response case today and block the most active sources at the perimeter'
+    WHEN 'Advanced Threat Targets' THEN 'Search recent logs for follow-up activity and tune detection to the signatures seen'
+    WHEN 'Poor Defense' THEN 'Find out why so many events were not blocked and tighten those firewall rules'
+    WHEN 'Low Volume High Severity' THEN 'Trace each severe event to its entry point and close it'
+    WHEN 'Strong Defense' THEN 'Keep the present rules and look again next quarter'
+    ELSE 'No special step; the daily report is enough' END AS recommended_actions
 FROM @threat_clusters
 GROUP BY customer_cluster

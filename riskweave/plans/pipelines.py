@@ -96,8 +96,10 @@ def read_profile_state(spark: SparkSession, state_path: str) -> DataFrame | None
     """The stored profile state, or None before its first refresh."""
     try:
         return spark.read.parquet(state_path)
-    except AnalysisException:
-        return None
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return None
+        raise
 
 
 def incident_profile_incremental(
@@ -108,7 +110,7 @@ def incident_profile_incremental(
 
     Three steps, each cheap on a long history: the streaming landing appends
     just the raw files not seen before (its checkpoint makes this exactly
-    once); the profile state recomputes only the stale day partitions; the
+    once); the profile state recomputes only days with new rows, however old; the
     profile merges the state with recency counts from the last month of
     landed days.  ``dates`` forces days to be recomputed, e.g. after late rows.
     The result equals ``incident_profile`` over the whole log.
@@ -180,6 +182,34 @@ def security_marts_build(spark: SparkSession, base: str, as_of: datetime = AS_OF
     return _status_frame(spark, rows, "object_name string, kind string, row_count bigint")
 
 
+EVENT_COUNTS = {
+    "incident_profile": "total_incidents",
+    "daily_incidents": "total_daily_incidents",
+    "ip_reputation": "total_incidents",
+    "segment_risk": "total_incidents",
+    "security_kpis": "total_incidents",
+}
+
+
+def security_marts_from_landed(spark: SparkSession, base: str, as_of: datetime = AS_OF,
+                               landed_path: str | None = None) -> DataFrame:
+    """Land the log once by event date, then build the ten marts from the landed table.
+
+    Returns one row per published table: its rows, and the events that its rows add up
+    to where it counts events.
+    """
+    path = landed_path or f"{job_dir(spark, 'security_marts_from_landed')}/{_source_key(base)}"
+    land_incident_log(spark, base, path)
+    built = security_marts_build(spark, base, as_of, path)
+    counts = {row.object_name: row.row_count for row in built.collect()}
+    rows = []
+    for name in MART_TABLES:
+        column = EVENT_COUNTS.get(name)
+        events = spark.table(name).agg(F.sum(column).cast("bigint")).first()[0] if column else None
+        rows.append((name, counts[name], events))
+    return _status_frame(spark, rows, "object_name string, row_count bigint, total_events bigint")
+
+
 def anomaly_risk_tables(spark: SparkSession, base: str) -> DataFrame:
     """Publish staged customers and the slim log (create-if-absent) and the anomaly risk table."""
     customers = staging.stage_customers(raw(spark, base, "accounts"))

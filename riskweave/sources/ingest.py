@@ -118,15 +118,10 @@ PAYLOAD_BODY = T.StructType(
 
 def parse_iso_utc(c):
     """ISO-8601 text with a trailing ``Z`` as a zone-free UTC timestamp; bad text gives NULL."""
-    text = F.regexp_replace(c, "Z$", "")
-    parsed = F.coalesce(
-        F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSS")),
-        F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSS")),
-        F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ss")),
-    )
-    # Parsing and the cast below both use the session zone, so the wall-clock
-    # time of the text is kept whatever that zone is.
-    return parsed.cast("timestamp_ntz")
+    # Text without a zone becomes a zone-free timestamp directly, so times that the
+    # session's zone skips in spring are kept.
+    complete = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z?$"
+    return F.when(c.rlike(complete), F.regexp_replace(c, "Z$", "").try_cast("timestamp_ntz"))
 
 
 def flatten_ticket_payloads(payloads: DataFrame, extracted_at: datetime = AS_OF) -> tuple[DataFrame, DataFrame]:
@@ -140,7 +135,7 @@ def flatten_ticket_payloads(payloads: DataFrame, extracted_at: datetime = AS_OF)
     checked = payloads.select(
         "response_id",
         "body",
-        F.when(F.col("http_status") != 200, F.lit("status"))
+        F.when(~F.col("http_status").eqNullSafe(200), F.lit("status"))
         .when(F.json_object_keys("body").isNull(), F.lit("parse"))
         .alias("reason"),
     )
