@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+import json
+from dataclasses import dataclass, field, fields, replace
 from datetime import datetime
+from pathlib import Path
 
 # Reporting instant of every job unless a caller passes another one.
 AS_OF = datetime(2026, 1, 1, 0, 0, 0)
@@ -33,6 +35,21 @@ class AlertConfig:
         return bool(self.enabled.get(alert_type, True))
 
 
+def load_alert_config(path: str) -> AlertConfig:
+    """Alert settings from a JSON file; settings that it lacks keep their defaults.
+
+    The file holds an object with the names of :class:`AlertConfig`, for example
+    ``{"churn_probability": 0.8, "enabled": {"USAGE_DECLINE": false}}``.
+    """
+    settings = json.loads(Path(path).read_text(encoding="utf-8"))
+    defaults = AlertConfig()
+    switches = settings.get("enabled", {})
+    unknown = set(settings) - {f.name for f in fields(AlertConfig)} | set(switches) - set(defaults.enabled)
+    if unknown:
+        raise ValueError(f"unknown alert settings in {path}: {', '.join(sorted(unknown))}")
+    return replace(defaults, **{**settings, "enabled": {**defaults.enabled, **switches}})
+
+
 @dataclass(frozen=True)
 class ChurnModelConfig:
     """Random-forest settings of the churn model."""

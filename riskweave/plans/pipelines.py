@@ -76,7 +76,7 @@ def incident_log_landing(spark: SparkSession, base: str, out_path: str | None =
 
 def incident_log_stream_landing(
     spark: SparkSession, base: str, out_path: str | None = None, checkpoint: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = landing.FILES_PER_BATCH,
 ) -> DataFrame:
     """Stream the raw log into the landed table and return the table read back.
 
@@ -319,7 +319,7 @@ def daily_churn_alert_run(spark: SparkSession, base: str, out_dir: str | None =
         predictions, raw(spark, base, "accounts"), raw(spark, base, "tickets"), raw(spark, base, "incidents"),
         raw(spark, base, "usage_daily"), as_of,
     )
-    fired = alerts.generate_alerts(signals, config, as_of)
+    fired = alerts.generate_alerts(signals, config, as_of).checkpoint()
     log_path = f"{root}/alert_log"
     sinks.append_alert_log(fired, log_path)
     return alerts.alert_digest(fired)

@@ -82,9 +82,10 @@ def read_latest(spark: SparkSession, base: str) -> DataFrame | None:
         raise
 
 
-def append_alert_log(alerts: DataFrame, path: str) -> int:
-    """Append alerts to the log at ``path`` with their fixed schema; nothing when empty."""
-    if alerts.isEmpty():
-        return 0
-    alerts.write.mode("append").parquet(path)
-    return alerts.sparkSession.read.parquet(path).count()
+def append_alert_log(alerts: DataFrame, path: str) -> None:
+    """Append alerts to the log at ``path`` with their fixed schema; nothing when empty.
+
+    ``alerts`` is read twice, so pass a checkpointed or stored result.
+    """
+    if not alerts.isEmpty():
+        alerts.write.mode("append").parquet(path)

@@ -48,12 +48,15 @@ def test_scan_csv_matches_columns_by_name_and_nulls_bad_values(spark, scratch):
 def test_alert_log_appends_and_skips_empty(spark, scratch):
     path = os.path.join(scratch, "alert-log")
     empty = spark.createDataFrame([], alerts.alert_schema())
-    assert sinks.append_alert_log(empty, path) == 0
+    sinks.append_alert_log(empty, path)
+    assert not os.path.exists(path)
     assert not os.path.exists(path)
     row = [("HIGH_CHURN_RISK", "HIGH", "CUST_1", "Acme", 1.0, 0.9, None, None, None, "m", datetime(2026, 1, 1))]
     one = spark.createDataFrame(row, alerts.alert_schema())
-    assert sinks.append_alert_log(one, path) == 1
-    assert sinks.append_alert_log(one, path) == 2
+    sinks.append_alert_log(one, path)
+    assert spark.read.parquet(path).count() == 1
+    sinks.append_alert_log(one, path)
+    assert spark.read.parquet(path).count() == 2
 
 
 def test_create_if_absent_keeps_the_first_table(spark):

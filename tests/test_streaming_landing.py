@@ -46,3 +46,15 @@ def test_batch_landing_keeps_odd_timestamps_and_replaces_on_rerun(spark, odd_dir
     assert once == raw.count()
     nulls = landed.filter(F.col("incident_timestamp").isNull()).count()
     assert nulls == landed.filter(F.col("incident_date").isNull()).count()
+
+
+def test_stream_landing_writes_few_files_per_day(spark, odd_dir, scratch):
+    run = os.path.join(scratch, "stream-files")
+    source, table = os.path.join(run, "source"), os.path.join(run, "table")
+    raw = spark.read.schema(SECURITY_EVENTS).parquet(os.path.join(odd_dir, "security_events.parquet"))
+    raw.repartition(12).write.parquet(source)
+    landing.start_stream_landing(spark, source, table, os.path.join(run, "checkpoint")).awaitTermination()
+    landed = spark.read.parquet(table)
+    files = landed.select(F.input_file_name()).distinct().count()
+    days = landed.select("incident_date").distinct().count()
+    assert files <= days + int(spark.conf.get("spark.sql.shuffle.partitions"))
