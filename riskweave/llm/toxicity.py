@@ -9,7 +9,11 @@ The kernel of two words counts the letter triples they share, gaps allowed and d
 so that a word with an inserted, doubled or dropped letter stays close to the original.
 Landmark words span the kernel's space (Nystrom's method), and a linear support vector
 machine is fitted there.  Its decision is a weighted sum over landmarks, which folds into
-one weight for each letter triple; a text's score comes from its most insulting word.
+one weight for each letter triple.
+
+A text's score comes from its most insulting word, the number of its different insults and
+the number of its words: in a long text one word looks like an insult by chance.  A logistic
+curve over these three, fitted to the labelled documents, tells how much each counts.
 """
 
 from __future__ import annotations
@@ -17,7 +21,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +49,8 @@ GAP_DISCOUNT = 0.5
 #: Places of a triple's second and third letter after its first, with the number of letters left out.
 TRIPLES = ((1, 2, 0), (1, 3, 1), (2, 3, 1), (1, 4, 2), (2, 4, 2), (3, 4, 2))
 LONGEST_WORD = 24
+#: How strongly the curve over whole texts is held to the one that knows the worst word alone.
+PULL = 1.0
 CUTOFF = 0.3
 
 #: Letters by number; 0 is padding, 1 a word's edge, and what is not listed shares the last number.
@@ -129,13 +135,18 @@ def kernel_vectors(words: list[str], columns: np.ndarray | None = None) -> tuple
     return out / triple_sums(codes, np.zeros(SIZE**3))[1][:, None], columns
 
 
+#: Weights of a constant, the worst word's decision, the insults and the words of a text.
+WORST_WORD_ONLY = (-SLOPE * EVEN, SLOPE, 0.0, 0.0)
+
+
 @dataclass(frozen=True)
 class Model:
-    """Weights of letter triples, and what is added to their sum."""
+    """Weights of letter triples, what is added to their sum, and weights of a text's features."""
 
     triples: np.ndarray
     weights: np.ndarray
     bias: float
+    curve: tuple[float, ...] = WORST_WORD_ONLY
 
     def scorer(self) -> Callable[[list[str]], np.ndarray]:
         table = np.zeros(SIZE**3)
@@ -227,19 +238,53 @@ def example_words(labelled: DataFrame) -> tuple[list[str], list[str]]:
     return names(insults.orderBy(F.desc("bad"), "word").limit(INSULTS)), sorted({*names(frequent), *names(mixed)})
 
 
+def features(worst: np.ndarray, insults: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """What the score of a text is made of, one row for each text."""
+    return np.column_stack([np.ones(len(worst)), np.clip(worst, -2, 2), np.log1p(insults), np.log1p(words)])
+
+
+def fit_curve(x: np.ndarray, toxic: np.ndarray, start: tuple[float, ...] = WORST_WORD_ONLY) -> tuple[float, ...]:
+    """Logistic regression by Newton's method, held to ``start`` where texts tell little."""
+    start = np.array(start)
+    weights = start.copy()
+    for _ in range(100):
+        chance = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
+        slope = x.T @ (chance - toxic) + PULL * (weights - start)
+        bend = (x.T * (chance * (1 - chance))) @ x + PULL * np.eye(len(start))
+        step = np.linalg.solve(bend, slope)
+        weights -= step / max(1.0, np.abs(step).max())
+        if np.abs(step).max() < 1e-6:
+            break
+    return tuple(weights.tolist())
+
+
 def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> Model:
     """Fit a model to ``docs`` (doc_id, text) with ``labels`` (doc_id, toxic 0 or 1).
 
-    At most ``sample`` labelled documents are used, chosen by a hash of their id.
+    At most ``sample`` labelled documents are used, chosen by a hash of their id.  Without
+    an insult among them the score knows the worst word alone.
     """
     known = labels.select("doc_id", "toxic").where("doc_id is not null and toxic is not null")
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     # two numbers for each of a bounded number of documents
-    return fit(*example_words(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")))
+    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    insults, others = example_words(labelled)
+    model = fit(insults, others)
+    if not insults:
+        return model
+    # four numbers for each of them
+    seen = score(labelled, model).where("n_different > 0").select("worst", "n_insults", "n_different", "toxic").toPandas()
+    x = features(seen["worst"].to_numpy(), seen["n_insults"].to_numpy(), seen["n_different"].to_numpy())
+    return replace(model, curve=fit_curve(x, seen["toxic"].to_numpy(dtype=float)))
 
 
 def score(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
-    """``docs`` with ``score`` from 0 to 1 and ``worst_word``; texts without a word score 0."""
+    """``docs`` with ``score`` from 0 to 1 and what it is made of.
+
+    ``worst_word`` is the most insulting word and ``worst`` the machine's decision on it;
+    ``n_insults`` of ``n_different`` different words are insults.  Texts without a word of
+    three letters score 0.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def make():
@@ -252,14 +297,24 @@ def score(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
             for start in range(0, len(parts), 20_000):
                 some = parts[start : start + 20_000]
                 decided.update(zip(some, decide(some).tolist()))
-            worst = [
-                max(((decided[part], part) for word in words if len(word) > 2 for part in pieces(word)), default=(None, None))
-                for words in found
+            scored = [
+                [(max(decided[part] for part in pieces(word)), word) for word in words if len(word) > 2] for words in found
+            ]
+            worst = [max(words, default=(None, None)) for words in scored]
+            insults = np.array([sum(value > EVEN for value, _ in words) for words in scored], dtype=np.int32)
+            different = np.array([len(words) for words in scored], dtype=np.int32)
+            values = np.array([value for value, _ in worst], dtype=float)
+            curve = features(np.nan_to_num(values), insults, different) @ np.array(shared.value.curve)
+            scores = np.where(different > 0, 1 / (1 + np.exp(-np.clip(curve, -30, 30))), 0.0)
+            return [
+                pa.array(scores),
+                pa.array([word for _, word in worst], pa.string()),
+                pa.array(values, from_pandas=True),
+                pa.array(insults),
+                pa.array(different),
             ]
-            scores = [0.0 if value is None else float(1 / (1 + np.exp(-SLOPE * (value - EVEN)))) for value, _ in worst]
-            return [pa.array(scores, pa.float64()), pa.array([word for _, word in worst], pa.string())]
 
         return compute
 
-    fields = T.StructType([T.StructField("score", T.DoubleType()), T.StructField("worst_word", T.StringType())])
+    fields = T.StructType.fromDDL("score double, worst_word string, worst double, n_insults int, n_different int")
     return add_columns(docs, text, fields, make)
