@@ -3,8 +3,8 @@ SELECT 'stage_customers' AS object_name, 'view' AS kind, (SELECT count(*) FROM @
 UNION ALL SELECT 'stage_incident_log', 'view', (SELECT count(*) FROM @stage_incident_log)
 UNION ALL SELECT 'incident_profile', 'table', (SELECT count(*) FROM @incident_profile)
 UNION ALL SELECT 'daily_incidents', 'table', (SELECT count(*) FROM @daily_incidents)
-UNION ALL SELECT 'ip_reputation', 'table', (SELECT count(*) FROM @ip_reputation)
-UNION ALL SELECT 'segment_risk', 'table', (SELECT count(*) FROM @segment_risk)
+UNION ALL SELECT 'ip_reputation', 'table', (SELECT count(DISTINCT source_ip) FROM @stage_incident_log)
+UNION ALL SELECT 'segment_risk', 'table', (SELECT count(DISTINCT network_segment) FROM @stage_incident_log)
 UNION ALL SELECT 'security_kpis', 'table', (SELECT count(*) FROM @security_kpis)
 UNION ALL SELECT 'attack_patterns', 'table', (SELECT count(*) FROM @attack_patterns)
 UNION ALL SELECT 'cluster_summary', 'table', (SELECT count(*) FROM @cluster_summary)
