@@ -278,6 +278,16 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS) ->
     return replace(model, curve=fit_curve(x, seen["toxic"].to_numpy(dtype=float)))
 
 
+def decide_words(decide: Callable[[list[str]], np.ndarray], words: list[str]) -> list[float]:
+    """The decision on each word; a very long one counts as its most insulting part."""
+    parts = sorted({part for word in words for part in pieces(word)}, key=len)
+    decided = {}
+    for start in range(0, len(parts), 20_000):
+        some = parts[start : start + 20_000]
+        decided.update(zip(some, decide(some).tolist()))
+    return [max(decided[part] for part in pieces(word)) for word in words]
+
+
 def score(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
     """``docs`` with ``score`` from 0 to 1 and what it is made of.
 
@@ -291,24 +301,23 @@ def score(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
         decide = shared.value.scorer()
 
         def compute(column: pa.Array) -> list[pa.Array]:
-            found = [words_of(value) for value in strings(column)]
-            parts = sorted({part for words in found for word in words if len(word) > 2 for part in pieces(word)}, key=len)
-            decided = {}
-            for start in range(0, len(parts), 20_000):
-                some = parts[start : start + 20_000]
-                decided.update(zip(some, decide(some).tolist()))
-            scored = [
-                [(max(decided[part] for part in pieces(word)), word) for word in words if len(word) > 2] for words in found
-            ]
-            worst = [max(words, default=(None, None)) for words in scored]
-            insults = np.array([sum(value > EVEN for value, _ in words) for words in scored], dtype=np.int32)
-            different = np.array([len(words) for words in scored], dtype=np.int32)
-            values = np.array([value for value, _ in worst], dtype=float)
+            found = [[word for word in words_of(value) if len(word) > 2] for value in strings(column)]
+            known = sorted({word for words in found for word in words})
+            decided = np.array(decide_words(decide, known))
+            # words by rising decision; a text needs only the places of its words there
+            order = np.argsort(decided, kind="stable")
+            place = {known[i]: k for k, i in enumerate(order.tolist())}
+            first_insult = int(np.searchsorted(decided[order], EVEN, "right"))
+            places = [[place[word] for word in words] for words in found]
+            worst = [order[max(own)] if own else None for own in places]
+            insults = np.array([sum(k >= first_insult for k in own) for own in places], dtype=np.int32)
+            different = np.array([len(own) for own in places], dtype=np.int32)
+            values = np.array([np.nan if i is None else decided[i] for i in worst], dtype=float)
             curve = features(np.nan_to_num(values), insults, different) @ np.array(shared.value.curve)
             scores = np.where(different > 0, 1 / (1 + np.exp(-np.clip(curve, -30, 30))), 0.0)
             return [
                 pa.array(scores),
-                pa.array([word for _, word in worst], pa.string()),
+                pa.array([None if i is None else known[i] for i in worst], pa.string()),
                 pa.array(values, from_pandas=True),
                 pa.array(insults),
                 pa.array(different),
