@@ -5,7 +5,8 @@ strings.  Any other long string of an encoding's characters is put to three test
 randomness: a chi-squared test of uniform use of the alphabet, a runs test and a
 serial-correlation test.  Which strings are reported depends on what else has the same
 alphabet and a similar length: the cut on the combined p-value is the lowest at which the
-estimated share of ordinary strings among the reported ones stays within a bound.
+estimated share of ordinary strings among the reported ones stays within a bound.  Copies
+of a string count once, and where few strings are alike, the cut comes from a wider class.
 
 Everything is built from Spark's own column functions.
 """
@@ -52,6 +53,8 @@ FALSE_SHARE = 0.05
 #: A string that random ones undercut this rarely is never reported.
 LEAST_P = 0.01
 BINS = 50
+#: Classes with fewer different strings use the cut of their alphabet, or else of all strings.
+SMALLEST_CLASS = 200
 
 NO_SPANS = "cast(array() as array<struct<start: int, order: int, end: int, kind: string>>)"
 
@@ -141,20 +144,47 @@ def reporting_cuts(tested: DataFrame) -> DataFrame:
 
     p-values of random strings spread over 0 to 1, those of ordinary ones gather near 0.
     So twice the count above one half estimates the random ones, and what exceeds their
-    expected count above a cut is ordinary.
+    expected count above a cut is ordinary.  One is added to that count, as a few random
+    strings may all lie below one half.  Strings with one ``digest`` are counted once.
     """
     bins = tested.groupBy("letters", "magnitude", F.least(F.floor(F.col("p") * BINS), F.lit(BINS - 1)).alias("bin")).agg(
-        F.count("*").alias("n")
+        F.count_distinct("digest").alias("n")
+    )
+    # from the narrowest: the class itself, all lengths of its alphabet, all strings
+    pools = F.array(
+        F.struct("letters", "magnitude"),
+        F.struct("letters", F.lit(-1).cast("long").alias("magnitude")),
+        F.struct(F.lit(0).alias("letters"), F.lit(-1).cast("long").alias("magnitude")),
+    )
+    member = bins.select("letters", "magnitude", "bin", "n", F.posexplode(pools).alias("width", "pool"))
+    pool = Window.partitionBy("pool")
+    edge = F.coalesce(F.lag("bin").over(pool.orderBy("bin")) + 1, F.lit(0))
+    counted = (
+        member.groupBy("pool", "bin")
+        .agg(F.sum("n").alias("n"))
+        .withColumns(
+            {
+                "edge": edge,
+                "above": F.sum("n").over(pool.orderBy(F.desc("bin"))),
+                "size": F.sum("n").over(pool),
+                "high": F.sum(F.when(F.col("bin") >= BINS // 2, F.col("n")).otherwise(0)).over(pool),
+            }
+        )
+    )
+    ordinary = F.col("above") - F.least(2 * (F.col("high") + 1), F.col("size")) * (1 - F.col("edge") / BINS)
+    cuts = counted.groupBy("pool").agg(
+        F.max("size").alias("size"),
+        F.min(F.when(ordinary <= FALSE_SHARE * F.col("above"), F.col("edge"))).alias("edge"),
     )
-    group = Window.partitionBy("letters", "magnitude")
-    above = F.sum("n").over(group.orderBy(F.desc("bin")))
-    random = F.least(2 * F.sum(F.when(F.col("bin") >= BINS // 2, F.col("n")).otherwise(0)).over(group), F.sum("n").over(group))
-    ordinary = F.col("above") - F.col("random") * (1 - F.col("bin") / BINS)
     return (
-        bins.withColumns({"above": above, "random": random})
-        .where(ordinary <= FALSE_SHARE * F.col("above"))
+        member.select("letters", "magnitude", "width", "pool")
+        .distinct()
+        .join(cuts, "pool")
+        .where((F.col("size") >= SMALLEST_CLASS) | (F.col("width") == 2))
         .groupBy("letters", "magnitude")
-        .agg(F.greatest(F.min("bin") / BINS, F.lit(LEAST_P)).alias("cut"))
+        .agg(F.min_by("edge", "width").alias("edge"))
+        .where("edge is not null")
+        .select("letters", "magnitude", F.greatest(F.col("edge") / BINS, F.lit(LEAST_P)).alias("cut"))
     )
 
 
@@ -186,7 +216,8 @@ def find_secrets(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") ->
     strings = found.select("row", F.explode("candidates").alias("c")).select(
         "row", F.col("c.random").alias("span"), F.col("c.random_found").alias("value")
     )
-    tested = randomness(strings).withColumn("magnitude", F.floor(F.log2(F.length("value")))).drop("value").checkpoint()
+    measures = {"magnitude": F.floor(F.log2(F.length("value"))), "digest": F.xxhash64("value")}
+    tested = randomness(strings).withColumns(measures).drop("value").checkpoint()
     # at most a few hundred pairs of alphabet and magnitude
     reported = tested.join(F.broadcast(reporting_cuts(tested)), ["letters", "magnitude"]).where("p >= cut")
     random = reported.groupBy("row").agg(F.array_sort(F.collect_list("span")).alias("random"))
