@@ -1,7 +1,8 @@
 """Recognising software and content licences by their sentences.
 
 Sentences are normalised (lower case, no punctuation or comment marks, no copyright
-holder) and looked up among known licence sentences.  The identifiers found, in order,
+holder) and looked up among known licence sentences, also joined with the parts that
+follow, as marks and line breaks inside a sentence split it.  The identifiers found, in order,
 are matched against rules: sequences of identifiers that make up a licence text or a
 notice.  Longer rules go first, so that parts of a longer licence are not reported too.
 
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Words without which no known sentence can occur.
-HINT = r"(?i)licen[sc]e|copyright|warrant|permission|redistribut|rights reserved|creative commons|public domain|cc by|cc0|liable"
+HINT = r"(?i)licen[sc]e|copyright|warrant|permission|redistribut|rights\W+reserved|creative\W+commons|public\W+domain|cc\W+by|cc0|liable"
 
 #: Known sentences of public licences and notices, by identifier.
 SENTENCES = {
@@ -152,9 +153,12 @@ RULES = (
     ("all-rights-reserved", "rights"),
 )
 
-#: A sentence ends at a mark before white space, at an empty line, or before a line that opens a notice.
+#: Most parts that a known sentence may be split into.
+MOST_PARTS = 4
+
+#: A text is split at a mark before white space, at a line without words, and before a line that opens a notice.
 SENTENCE_END = (
-    r"(?<=[.!?:])\s+|\n\s*\n|\n(?=\W*(?i:licensed|released|permission is|permission to|copyright|redistribution|"
+    r"(?<=[.!?:])\s+|\n[^\p{L}\p{N}\n]*\n|\n(?=\W*(?i:licensed|released|permission is|permission to|copyright|redistribution|"
     r"the above|the software is|in no event|neither the|this (?:work|program|project|source code|is free)|"
     r"all rights|unless required|you may obtain|see the|to the extent))"
 )
@@ -187,14 +191,17 @@ def recognise_licenses(docs: DataFrame, text: str = "text", doc_id: str = "doc_i
     none = F.expr("cast(array() as array<string>)")
     parts = F.when(F.col(text).rlike(HINT), F.split(text, SENTENCE_END)).otherwise(none)
     known = _known_sentences()
+    joined = lambda i, n: F.array_join(F.slice("parts", i + 1, n), " ")
     names = F.transform(
-        F.filter("parts", lambda part: part.rlike(HINT)), lambda part: F.try_element_at(known, _normalised(part))
+        "parts",
+        lambda _, i: F.coalesce(*(F.try_element_at(known, joined(i, n)) for n in range(MOST_PARTS, 0, -1))),
     )
     ordered = sorted(RULES, key=lambda rule: -len(rule[1].split()))
     pattern = "(?<= )(?:" + "|".join(rule for _, rule in ordered) + ")(?= )"
     licence = F.create_map(*(F.lit(x) for name, rule in RULES for x in (rule, name)))
     return (
         docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(parts, none).alias("parts"))
+        .withColumn("parts", F.filter(F.transform("parts", _normalised), lambda part: part != ""))
         .select("doc_id", F.filter(names, lambda name: name.isNotNull()).alias("sentences"))
         .withColumn(
             "rules", F.regexp_extract_all(F.concat(F.lit(" "), F.array_join("sentences", " "), F.lit(" ")), F.lit(pattern), F.lit(0))
