@@ -101,9 +101,66 @@ SENTENCES = {
     ],
     "gpl-warranty": [
         "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the"
-        " implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE."
+        " implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.",
+        "This library is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the"
+        " implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.",
     ],
     "gpl-details": ["See the GNU General Public License for more details."],
+    "lgpl3-notice": [
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "Licensed under the GNU Lesser General Public License, version 3.",
+    ],
+    "lgpl3-grant": [
+        "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General"
+        " Public License as published by the Free Software Foundation, either version 3 of the License, or (at your"
+        " option) any later version.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General"
+        " Public License as published by the Free Software Foundation, either version 3 of the License, or (at your"
+        " option) any later version.",
+    ],
+    "lgpl21-notice": [
+        "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+        "Licensed under the GNU Lesser General Public License, version 2.1.",
+    ],
+    "lgpl21-grant": [
+        "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General"
+        " Public License as published by the Free Software Foundation, either version 2.1 of the License, or (at your"
+        " option) any later version.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General"
+        " Public License as published by the Free Software Foundation, either version 2.1 of the License, or (at your"
+        " option) any later version.",
+    ],
+    "lgpl2-grant": [
+        "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Library General"
+        " Public License as published by the Free Software Foundation, either version 2 of the License, or (at your"
+        " option) any later version.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Library General"
+        " Public License as published by the Free Software Foundation, either version 2 of the License, or (at your"
+        " option) any later version.",
+    ],
+    "agpl3-notice": [
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "Licensed under the GNU Affero General Public License, version 3.",
+    ],
+    "agpl3-grant": [
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General"
+        " Public License as published by the Free Software Foundation, either version 3 of the License, or (at your"
+        " option) any later version.",
+    ],
+    "lgpl-details": [
+        "See the GNU Lesser General Public License for more details.",
+        "See the GNU Library General Public License for more details.",
+    ],
+    "agpl-details": ["See the GNU Affero General Public License for more details."],
+    "boost1-notice": ["Distributed under the Boost Software License, Version 1.0."],
+    "epl2-notice": [
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"
+        " which is available at https://www.eclipse.org/legal/epl-2.0/"
+    ],
+    "zlib-warranty": ["This software is provided 'as-is', without any express or implied warranty."],
+    "zlib-liability": [
+        "In no event will the authors be held liable for any damages arising from the use of this software."
+    ],
     "mpl2-notice": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         "Licensed under the Mozilla Public License, version 2.0.",
@@ -143,7 +200,25 @@ RULES = (
     ("GPL-2.0", "gpl2-grant gpl-warranty gpl-details"),
     ("GPL-2.0", "gpl2-grant gpl-warranty"),
     ("GPL-2.0", "gpl2-grant"),
+    ("LGPL-3.0", "lgpl3-grant gpl-warranty lgpl-details"),
+    ("LGPL-3.0", "lgpl3-grant gpl-warranty"),
+    ("LGPL-3.0", "lgpl3-grant"),
+    ("LGPL-3.0", "lgpl3-notice"),
+    ("LGPL-2.1", "lgpl21-grant gpl-warranty lgpl-details"),
+    ("LGPL-2.1", "lgpl21-grant gpl-warranty"),
+    ("LGPL-2.1", "lgpl21-grant"),
+    ("LGPL-2.1", "lgpl21-notice"),
+    ("LGPL-2.0", "lgpl2-grant gpl-warranty lgpl-details"),
+    ("LGPL-2.0", "lgpl2-grant gpl-warranty"),
+    ("LGPL-2.0", "lgpl2-grant"),
+    ("AGPL-3.0", "agpl3-grant gpl-warranty agpl-details"),
+    ("AGPL-3.0", "agpl3-grant gpl-warranty"),
+    ("AGPL-3.0", "agpl3-grant"),
+    ("AGPL-3.0", "agpl3-notice"),
     ("MPL-2.0", "mpl2-notice"),
+    ("EPL-2.0", "epl2-notice"),
+    ("BSL-1.0", "boost1-notice"),
+    ("Zlib", "zlib-warranty zlib-liability"),
     ("CC-BY-NC-4.0", "cc-by-nc4"),
     ("CC-BY-SA-4.0", "cc-by-sa4"),
     ("CC-BY-4.0", "cc-by4"),
