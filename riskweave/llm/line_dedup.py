@@ -4,9 +4,11 @@ Documents meet through line hashes that few others have: every repeated line poi
 earliest document that holds it, so a line with any number of holders gives each later one
 a single partner.  For such a pair the common lines are aligned by patience diff: lines
 that are unique on both sides are the anchors, and the longest run of anchors in the same
-order in both documents is kept.  Lines are told apart by how often they occurred before
-in their document, which makes each of them unique.  Runs of aligned lines in the later
-document form blocks, and blocks with enough words are deleted from it.
+order in both documents is kept.  The lines left over are aligned again while they have
+enough words for a block, as passages may stand in another order.  Lines are told apart by
+how often they occurred before in their document; an occurrence that no earlier document
+has meets the first one in the earliest.  Runs of aligned lines in the later document form
+blocks, and blocks with enough words are deleted from it.
 """
 
 from __future__ import annotations
@@ -45,19 +47,32 @@ def patience(pairs: list[tuple[int, int]]) -> list[int]:
     return aligned[::-1]
 
 
-def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def align(pairs: list[tuple[int, int, int]], block_words: int) -> list[int]:
+    """Lines of the later document that are aligned, from (earlier place, later place, words)."""
+    aligned: set[int] = set()
+    while pairs and (not aligned or sum(words for _, _, words in pairs) >= block_words):
+        aligned.update(patience([(earlier, later) for earlier, later, _ in pairs]))
+        pairs = [pair for pair in pairs if pair[1] not in aligned]
+    return sorted(aligned)
+
+
+def _aligned(block_words: int):
     """(document, common lines with one partner) to (document, aligned lines)."""
-    for batch in batches:
-        lines = [
-            patience([(pair["earlier"], pair["later"]) for pair in pairs]) if len(pairs) > 1 else [pairs[0]["later"]]
-            for pairs in batch.column("pairs").to_pylist()
-        ]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("document"), pa.array(lines, pa.list_(pa.int32()))], names=["document", "lines"]
-        )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lines = [
+                align([(pair["earlier"], pair["later"], pair["words"]) for pair in pairs], block_words)
+                for pairs in batch.column("pairs").to_pylist()
+            ]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("document"), pa.array(lines, pa.list_(pa.int32()))], names=["document", "lines"]
+            )
+
+    return run
 
 
-def repeated_lines(docs: DataFrame) -> DataFrame:
+def repeated_lines(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """``document`` and ``lines``: its lines (from 0) that are aligned with an earlier document.
 
     ``docs`` has ``document``, a key that sorts earlier documents first, and ``text``.
@@ -66,22 +81,43 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     split = docs.select("document", F.posexplode(F.split("text", "\n")).alias("line", "value")).where(
         F.trim("value") != ""
     )
-    hashed = split.select("document", "line", F.xxhash64(F.trim("value"), F.length("value")).alias("hash"))
+    hashed = split.select(
+        "document",
+        F.xxhash64(F.trim("value"), F.length("value")).alias("hash"),
+        F.struct("line", F.size(F.regexp_extract_all("value", F.lit(r"\S+"), F.lit(0))).alias("words")).alias("place"),
+    )
     # the lines of one document with one hash, in order: the k-th here meets the k-th elsewhere
-    own = hashed.groupBy("document", "hash").agg(F.array_sort(F.collect_list("line")).alias("places"))
-    lines = own.select("document", "hash", F.posexplode("places").alias("k", "line")).checkpoint()
+    own = hashed.groupBy("document", "hash").agg(F.array_sort(F.collect_list("place")).alias("places"))
+    lines = (
+        own.select("document", "hash", F.posexplode("places").alias("k", "place"))
+        .select("document", "hash", "k", "place.line", "place.words")
+        .checkpoint()
+    )
     firsts = (
         lines.groupBy("hash", "k")
         .agg(F.min(F.struct("document", "line")).alias("first"), F.count("*").alias("holders"))
         .where("holders > 1")
         .select("hash", "k", "first")
     )
-    common = lines.join(firsts, ["hash", "k"]).where(F.col("document") != F.col("first.document"))
-    partners = common.groupBy("document", "first.document").agg(
-        F.collect_list(F.struct(F.col("first.line").alias("earlier"), F.col("line").alias("later"))).alias("pairs")
+    columns = ["document", "line", "words", "first"]
+    common = lines.join(firsts, ["hash", "k"]).where(F.col("document") != F.col("first.document")).select(columns)
+    surplus = (
+        lines.where("k > 0")
+        .join(firsts.where("k > 0"), ["hash", "k"], "left")
+        .where(F.col("first").isNull() | (F.col("document") == F.col("first.document")))
+        .drop("first", "k")
+        .join(firsts.where("k = 0").drop("k"), "hash")
+        .where(F.col("document") != F.col("first.document"))
+        .select(columns)
+    )
+    pair = F.struct(F.col("first.line").alias("earlier"), F.col("line").alias("later"), "words")
+    partners = (
+        common.union(surplus)
+        .groupBy("document", F.col("first.document").alias("partner"))
+        .agg(F.collect_list(pair).alias("pairs"))
     )
-    aligned = partners.select(common["document"], "pairs").mapInArrow(
-        _align, f"document {docs.schema['document'].dataType.simpleString()}, lines array<int>"
+    aligned = partners.select("document", "pairs").mapInArrow(
+        _aligned(block_words), f"document {docs.schema['document'].dataType.simpleString()}, lines array<int>"
     )
     return aligned.groupBy("document").agg(F.array_sort(F.flatten(F.collect_list("lines"))).alias("lines"))
 
@@ -102,7 +138,7 @@ def remove_repeated_passages(
     )
     keyed = docs.drop("n_removed").withColumn("_document", key)
     unique = keyed.where(F.col(text).isNotNull()).select(F.col("_document").alias("document"), F.col(text).alias("text"))
-    found = repeated_lines(unique).where(F.size("lines") > 0).withColumnRenamed("lines", "_lines")
+    found = repeated_lines(unique, block_words).where(F.size("lines") > 0).withColumnRenamed("lines", "_lines")
     joined = keyed.join(found, keyed["_document"] == found["document"], "left").drop(found["document"], "_document")
     edited = F.when(F.col("_lines").isNull(), F.struct(F.col(text).alias("text"), F.lit(0).alias("n_removed")))
     return (

@@ -128,6 +128,14 @@ def test_repeated_passages_go_from_the_later_document(spark):
     }
 
 
+def test_passages_go_however_often_and_in_whatever_order_they_stand(spark):
+    one, two = ("\n".join(" ".join([f"{name}{i}"] * 20) for i in range(3)) for name in ("one", "two"))
+    texts = {1: f"{one}\nmiddle\n{two}", 2: f"{two}\nnew\n{one}", 3: f"{one}\nother\n{one}\nlast\n{one}"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {row.doc_id: (row.text, row.n_removed) for row in line_dedup.remove_repeated_passages(docs).collect()}
+    assert found == {1: (texts[1], 0), 2: ("new", 6), 3: ("other\nlast", 9)}
+
+
 def test_schedule_equals_a_plain_heap():
     chance = random.Random(7)
     classes = [(i, chance.choice([1, 3, 50, 900]), float(chance.randint(1, 400))) for i in range(30)]
