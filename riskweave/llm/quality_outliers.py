@@ -63,7 +63,7 @@ def _inverse(c: dict[tuple[int, int], Column]) -> dict[str, Column]:
 
 
 def _grouped(vectors: DataFrame, language: str, source: str) -> DataFrame:
-    """Rows with the name of the group whose estimate they use."""
+    """Rows with the group whose estimate they use (``_group``) and all that they belong to (``_groups``)."""
     key = lambda name: F.coalesce(F.col(name).cast("string"), F.lit("\0"))
     vectors = vectors.withColumns({"_language": key(language), "_source": key(source)})
     sizes = vectors.where("fits").groupBy("_language", "_source").agg(F.count("*").alias("n"))
@@ -79,6 +79,7 @@ def _grouped(vectors: DataFrame, language: str, source: str) -> DataFrame:
     return (
         vectors.join(names, ["_language", "_source"], "left")
         .withColumn("_group", F.coalesce("own_group", F.lit("")))
+        .withColumn("_groups", F.array_distinct(F.array(F.concat_ws("\1", "_language", "_source"), "_language", F.lit(""))))
         .drop("_language", "_source", "own_group")
     )
 
@@ -133,8 +134,10 @@ def robust_distances(vectors: DataFrame, language: str = "lang", source: str = "
     """
     ensure_checkpoint_dir(vectors.sparkSession)
     grouped = _grouped(vectors, language, source)
-    # a small group leans on a wider one, which is fitted to the rows of its small groups alone
-    rows = grouped.where("fits").select("_group", *X)
+    # a small group leans on a wider one, which is fitted to all rows of the language or of the corpus
+    used = grouped.select("_group").distinct().checkpoint()
+    members = grouped.where("fits").select(F.explode("_groups").alias("_group"), *X)
+    rows = members.join(F.broadcast(used), "_group", "left_semi")
     estimate = _start(rows).checkpoint()
     for _ in range(STEPS):
         estimate = _concentrate(rows, estimate).checkpoint()

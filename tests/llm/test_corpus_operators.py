@@ -182,6 +182,15 @@ def test_quality_outliers(spark):
     assert verdicts[2000] == verdicts[2001] == verdicts[2002] == (True, False)
 
 
+def test_a_small_source_is_judged_by_its_whole_language(spark):
+    chance = random.Random(12)
+    clean = lambda: " ".join("".join(chance.choice("aeiourstn") for _ in range(chance.randint(2, 8))) for _ in range(300)) + "."
+    rows = [(i, clean(), "en", "web") for i in range(500)] + [(1000 + i, clean(), "en", "small") for i in range(6)]
+    rows += [(2000 + i, " ".join(word + "%%%" for word in clean().split()), "en", "small") for i in range(14)]
+    found = quality_outliers.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert {row.doc_id for row in found.collect() if row.kept} == {i for i, *_ in rows if i < 2000}
+
+
 def test_conversations_round_trip(spark, monkeypatch):
     monkeypatch.setattr(chat_tree, "PACK_TOKENS", 400)
     # Chat turns made up for the test, with control strings of the template inside.
