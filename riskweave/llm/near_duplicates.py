@@ -259,7 +259,8 @@ def link_near_duplicates(
     ``n_links`` counts linked documents, copies of the own text included; ``n_text_links``
     counts linked different texts.  Shingles are case-sensitive words between white space.
     Null and empty texts have no links and stay on their own.  Repeated rows (equal id and
-    text) count as copies, and the first of them alone may be ``is_first``.
+    text) count as copies, and the first of them alone may be ``is_first``.  A null doc_id
+    is smaller than all others.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
@@ -304,8 +305,9 @@ def link_near_duplicates(
     )
 
     wanted = met.groupBy("node").agg(F.collect_list(F.struct("bucket", "band", "own", "one", "two")).alias("places"))
-    holders = texts.select("node", F.col("least_id").alias("doc_id"), "copies", "hashes").join(wanted, "node")
-    chosen = named.join(holders, ["node", "doc_id"]).dropDuplicates(["node"])
+    holders = texts.select("node", "least_id", "copies", "hashes").join(wanted, "node").withColumnRenamed("node", "held")
+    same = (F.col("node") == F.col("held")) & F.col("doc_id").eqNullSafe(F.col("least_id"))
+    chosen = named.join(holders, same).drop("held", "least_id").dropDuplicates(["node"])
     verifying = (
         _shingle_sets(chosen)
         .select("node", "hashes", "copies", "shingles", F.explode("places").alias("place"))

@@ -75,6 +75,13 @@ def test_near_duplicates_equal_brute_force(spark, similar_docs, monkeypatch, blo
     assert set(firsts) == {row.class_id for row in found} and set(firsts.values()) == {1}
 
 
+def test_texts_without_an_id_keep_their_links(spark):
+    words = [f"word{i}" for i in range(100)]
+    rows = [(None, " ".join(words)), (1, " ".join([*words, "more"])), (2, "something else")]
+    found = near_duplicates.link_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {row.doc_id: (row.class_id, row.n_links) for row in found} == {None: (None, 1), 1: (None, 1), 2: (2, 0)}
+
+
 def test_one_document_of_each_class_stays(spark, similar_docs):
     docs = spark.createDataFrame(similar_docs, SCHEMA)
     kept = near_duplicates.keep_first_of_each_class(docs)
