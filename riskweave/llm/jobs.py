@@ -9,6 +9,7 @@ from riskweave.llm import (
     bpe,
     chat_tree,
     decontaminate,
+    filter_audit,
     licenses,
     line_dedup,
     near_duplicates,
@@ -16,6 +17,7 @@ from riskweave.llm import (
     secrets,
     sharding,
     toxicity,
+    vector_clusters,
 )
 from riskweave.llm.frames import read_table
 
@@ -125,6 +127,16 @@ def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def filter_interactions(spark: SparkSession, base: str) -> DataFrame:
+    """What each quality filter removes, in every order of applying the filters, per language."""
+    return filter_audit.audit_filters(read_table(spark, base, "documents"), read_table(spark, base, "labels"))
+
+
+def embedding_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """The cluster of every embedding, with its distance and the inertia of all clusters."""
+    return vector_clusters.centroid_clusters(read_table(spark, base, "embeddings"))
+
+
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Turn counts and digests of conversations, read back from their packed token streams."""
     tokens = bpe.read_ranks()
