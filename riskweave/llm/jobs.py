@@ -13,6 +13,7 @@ from riskweave.llm import (
     licenses,
     line_dedup,
     near_duplicates,
+    personal_data,
     quality_outliers,
     secrets,
     sharding,
@@ -127,6 +128,23 @@ def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def personal_spans(spark: SparkSession, base: str) -> DataFrame:
+    """Counts and places of personal data in each document, and its text without them."""
+    found = personal_data.remove_personal_data(read_table(spark, base, "documents"))
+    kind = lambda span: F.get(F.array(*map(F.lit, personal_data.KINDS)), span["order"])
+    count = lambda order: F.size(F.filter("identifiers", lambda span: span["order"] == order)).cast("long")
+    listed = lambda spans: F.array_join(
+        F.transform(spans, lambda span: F.concat_ws(":", kind(span), span["start"], span["end"])), ","
+    )
+    return found.select(
+        "doc_id",
+        *(count(order).alias(f"n_{name}") for order, name in enumerate(personal_data.IDENTIFIERS)),
+        F.sha2(listed("identifiers").cast("binary"), 256).alias("base_sha256"),
+        F.concat_ws(",", *(F.nullif(listed(spans), F.lit("")) for spans in ("identifiers", "terms"))).alias("spans"),
+        "clean_text",
+    )
+
+
 def filter_interactions(spark: SparkSession, base: str) -> DataFrame:
     """What each quality filter removes, in every order of applying the filters, per language."""
     return filter_audit.audit_filters(read_table(spark, base, "documents"), read_table(spark, base, "labels"))
