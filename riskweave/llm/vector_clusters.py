@@ -32,6 +32,8 @@ LARGEST = 2**27
 
 CHUNK_ROWS = 4096
 BLOCK_DIMENSIONS = 32
+#: At half a megabyte a block, so a task holds a few dozen megabytes.
+BLOCKS_PER_TASK = 64
 
 
 def integer_vectors(vectors: DataFrame, dimensions: int, scale: int = SCALE) -> DataFrame:
@@ -90,7 +92,7 @@ def _totals(blocks: RDD, centroids: np.ndarray, tasks: int) -> RDD:
         (chunk, first), block = item
         return chunk, _partial_distances(block, centroids[:, first : first + block.shape[1]])
 
-    return blocks.map(partial).reduceByKey(lambda a, b: np.add(a, b, dtype=np.int64), tasks)
+    return blocks.coalesce(tasks).map(partial).reduceByKey(lambda a, b: np.add(a, b, dtype=np.int64), tasks)
 
 
 def _renewed(blocks: RDD, centroids: np.ndarray, tasks: int) -> np.ndarray:
@@ -104,22 +106,31 @@ def _renewed(blocks: RDD, centroids: np.ndarray, tasks: int) -> np.ndarray:
         for first in firsts:
             yield (chunk, first), nearest
 
-    def sums(item: tuple) -> tuple:
-        (_, first), (block, nearest) = item
-        members = [block[nearest == number] for number in range(k)]
-        # Python's own integers, so that sums over any number of chunks are exact
-        total = np.array([m.sum(axis=0, dtype=np.int64) for m in members]).astype(object)
-        return first, (total, np.array([len(m) for m in members]).astype(object))
+    def sums(items: Iterator[tuple]) -> Iterator[tuple]:
+        """Sums and sizes of the clusters, once both parts of a pair have come by."""
+        waiting = {}
+        for key, part in items:
+            other = waiting.pop(key, None)
+            if other is None:
+                waiting[key] = part
+                continue
+            block, nearest = (part, other) if part.ndim == 2 else (other, part)
+            members = [block[nearest == number] for number in range(k)]
+            # Python's own integers, so that sums over any number of chunks are exact
+            total = np.array([m.sum(axis=0, dtype=np.int64) for m in members]).astype(object)
+            yield key[1], (total, np.array([len(m) for m in members]).astype(object))
 
     def renew(item: tuple) -> tuple:
         first, (total, count) = item
         own = centroids[:, first : first + total.shape[1]]
         return first, np.array([t // n if n else old for t, n, old in zip(total, count, own)]).astype(np.int64)
 
+    # dealt like the blocks, which then stay where they are
+    sent = _totals(blocks, centroids, tasks).flatMap(send_back).partitionBy(tasks)
     slices = (
-        # dealt like the blocks, which then stay where they are
-        blocks.join(_totals(blocks, centroids, tasks).flatMap(send_back).partitionBy(tasks), tasks)
-        .map(sums)
+        blocks.union(sent)
+        .coalesce(tasks)
+        .mapPartitions(sums)
         .reduceByKey(lambda a, b: (a[0] + b[0], a[1] + b[1]), len(firsts))
         .map(renew)
     )
@@ -161,12 +172,13 @@ def cluster_points(points: DataFrame, centroids: np.ndarray, rounds: int = ROUND
     """
     spark = points.sparkSession
     ensure_checkpoint_dir(spark)
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     chunks = (
         points.mapInArrow(_pack, "ids array<long>, points binary")
         .withColumn("chunk", F.monotonically_increasing_id())
         .checkpoint()
     )
+    per_chunk = -(-centroids.shape[1] // BLOCK_DIMENSIONS)
+    tasks = chunks.count() * per_chunk // BLOCKS_PER_TASK + 1
     blocks = _blocks(chunks, centroids.shape[1], tasks)
     blocks.checkpoint()
     for _ in range(rounds):
