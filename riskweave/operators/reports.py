@@ -127,7 +127,8 @@ def executive_summary(
     """One-row executive summary: health, revenue at risk, support, security ops and usage.
 
     ``scores`` are health-score rows; ``cases`` and ``usage`` are the raw
-    incident-case and product-usage rows.  Values are unrounded.
+    incident-case and product-usage rows.  Values are unrounded.  Without an account at
+    risk, or without revenue of those, the revenue at risk is 0.
     """
     cat = F.col("health_category")
     mrr = F.col("monthly_recurring_revenue").cast("double")
@@ -136,7 +137,7 @@ def executive_summary(
         F.avg("customer_health_score").alias("avg_health_score"),
         count_if(cat == "At Risk").alias("at_risk_customers"),
         count_if(cat == "Champion").alias("champion_customers"),
-        F.sum(F.when(cat == "At Risk", mrr)).alias("revenue_at_risk"),
+        F.coalesce(F.sum(F.when(cat == "At Risk", mrr)), F.lit(0.0)).alias("revenue_at_risk"),
         F.sum(mrr).alias("_total_mrr"),
     )
     t = tickets.agg(

@@ -4,7 +4,7 @@ s AS (
   SELECT count(*) AS total_customers, avg(customer_health_score) AS avg_health_score,
     count(*) FILTER (WHERE health_category = 'At Risk') AS at_risk_customers,
     count(*) FILTER (WHERE health_category = 'Champion') AS champion_customers,
-    sum(CAST(monthly_recurring_revenue AS DOUBLE)) FILTER (WHERE health_category = 'At Risk') AS revenue_at_risk,
+    coalesce(sum(CAST(monthly_recurring_revenue AS DOUBLE)) FILTER (WHERE health_category = 'At Risk'), 0) AS revenue_at_risk,
     sum(CAST(monthly_recurring_revenue AS DOUBLE)) AS total_mrr
   FROM h
 ), t AS (

@@ -1,10 +1,11 @@
 """Small logs with results worked out by hand, with values on both sides of thresholds."""
 
 from datetime import datetime, timedelta
+from decimal import Decimal
 
 import pytest
 
-from riskweave.operators import clustering, reports, seasonal, security, sequences, staging
+from riskweave.operators import alerts, clustering, reports, seasonal, security, sequences, staging
 
 DEFAULTS = {
     "incident_id": 1,
@@ -190,3 +191,46 @@ def test_cluster_summary(spark):
         ("Strong Defense", 1, 1.0, 1.0, None, 100.0, 5.0, "Low - Maintain current posture"),
     ]
     assert summary[0][8] != summary[1][8]
+
+
+def test_no_revenue_at_risk_is_zero(spark):
+    scores = "health_category string, customer_health_score double, monthly_recurring_revenue decimal(10,2)"
+    tickets = spark.createDataFrame([], "resolution_time_hours double, escalated boolean, satisfaction_score double")
+    cases = "mean_time_to_detect_minutes double, mean_time_to_respond_minutes double, false_positive boolean"
+    usage = spark.createDataFrame([], "feature_adoption_score double, license_utilization_pct double")
+
+    def at_risk(rows):
+        row = reports.executive_summary(
+            spark.createDataFrame(rows, scores), tickets, spark.createDataFrame([], cases), usage
+        ).first()
+        return row.at_risk_customers, row.revenue_at_risk, row.revenue_at_risk_pct
+
+    champion = ("Champion", 90.0, Decimal(300))
+    assert at_risk([champion]) == (0, 0.0, 0.0)
+    assert at_risk([champion, ("At Risk", 10.0, None)]) == (1, 0.0, 0.0)
+    assert at_risk([champion, ("At Risk", 10.0, Decimal(100)), ("At Risk", 9.0, None)]) == (2, 100.0, 25.0)
+    assert at_risk([]) == (0, 0.0, None)
+
+
+def test_alert_history_counts_rows_without_type_or_customer(spark):
+    day = lambda d: datetime(2025, 12, d, 8)
+    log = [
+        ("A", "HIGH", "c1", day(1)),
+        (None, "HIGH", "c1", day(1)),
+        (None, "HIGH", "c1", day(2)),
+        ("A", None, None, day(1)),
+        ("A", None, None, day(2)),
+        ("A", None, "c1", day(2)),
+        ("A", None, "c1", day(2)),
+    ]
+    history = alerts.alert_log_history(
+        spark.createDataFrame(log, "type string, priority string, customer_id string, logged_at timestamp")
+    )
+    got = {(r.alert_date.day, r.type, r.priority): tuple(r)[3:] for r in history.collect()}
+    assert got == {
+        (1, "A", "HIGH"): (1, 1, 0, 1),
+        (1, None, "HIGH"): (1, 1, 0, 1),
+        (2, None, "HIGH"): (1, 1, 1, 0),
+        (1, "A", None): (1, 0, 0, 0),
+        (2, "A", None): (3, 1, 1, 0),
+    }
