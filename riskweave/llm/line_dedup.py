@@ -1,125 +1,160 @@
 """Removing passages that a document shares with an earlier one.
 
-Documents meet through line hashes that few others have: every repeated line points to the
-earliest document that holds it, so a line with any number of holders gives each later one
-a single partner.  For such a pair the common lines are aligned by patience diff: lines
-that are unique on both sides are the anchors, and the longest run of anchors in the same
-order in both documents is kept.  The lines left over are aligned again while they have
-enough words for a block, as passages may stand in another order.  Lines are told apart by
-how often they occurred before in their document; an occurrence that no earlier document
-has meets the first one in the earliest.  Runs of aligned lines in the later document form
-blocks, and blocks with enough words are deleted from it.
+Single lines are often common: headings, notices, phrases.  So documents meet through rare
+hashes, those of neighbouring lines that together have as many words as a passage: for each
+line the shortest such stretch that begins there, and the shortest that ends there.  Every
+common passage is covered by stretches like these.  A stretch found in several documents
+links each later one to the earliest, so any number of holders gives as many links.
+
+The stretches that two documents share are then aligned by patience sorting: taken in the
+order of the later document, each goes to the rising run of places in the earlier one that
+it continues best.  Stretches that follow each other in both documents form a block, and
+blocks are deleted from the later document.  Passages in another order or repeated ones
+make runs of their own, so they go as well.
 """
 
 from __future__ import annotations
 
+import hashlib
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskweave.llm.frames import text_slices
+from riskweave.llm.spans import texts_between
 from riskweave.session import ensure_checkpoint_dir
 
 #: Words that a common block must have to be deleted.  Shorter ones are usual phrases and notices.
 BLOCK_WORDS = 30
+#: A hash that more than this share of all stretches have is joined without a shuffle.
+COMMON_SHARE = 1 / 5000
 
+BLOCKS = "array<struct<start: int, end: int, lines: int>>"
+STRETCH = "hash binary, first int, top int, bottom int, start int, end int"
 
-def patience(pairs: list[tuple[int, int]]) -> list[int]:
-    """Lines of the later document on the longest common rising run of (earlier, later) places."""
-    pairs = sorted(pairs, key=lambda pair: pair[1])
-    tops: list[int] = []  # the earlier document's place on top of each pile
-    heads: list[int] = []  # the pair on top of each pile
-    below = [-1] * len(pairs)
-    for i, (place, _) in enumerate(pairs):
-        pile = bisect_left(tops, place)
-        below[i] = heads[pile - 1] if pile else -1
-        if pile == len(tops):
-            tops.append(place)
-            heads.append(i)
-        else:
-            tops[pile], heads[pile] = place, i
-    aligned, i = [], heads[-1] if heads else -1
-    while i >= 0:
-        aligned.append(pairs[i][1])
-        i = below[i]
-    return aligned[::-1]
 
+def stretches(text: str, block_words: int) -> Iterator[tuple]:
+    """Stretches of lines with at least ``block_words`` words, as STRETCH.
 
-def align(pairs: list[tuple[int, int, int]], block_words: int) -> list[int]:
-    """Lines of the later document that are aligned, from (earlier place, later place, words)."""
-    aligned: set[int] = set()
-    while pairs and (not aligned or sum(words for _, _, words in pairs) >= block_words):
-        aligned.update(patience([(earlier, later) for earlier, later, _ in pairs]))
-        pairs = [pair for pair in pairs if pair[1] not in aligned]
-    return sorted(aligned)
+    ``first`` counts lines that aren't blank.  ``top`` to ``bottom`` counts all lines and
+    ``start`` to ``end`` characters; both include blank lines that follow.
+    """
+    lines = text.split("\n")
+    filled = [i for i, line in enumerate(lines) if line.strip()]
+    words = np.cumsum([0] + [len(lines[i].split()) for i in filled])
+    if words[-1] < block_words:
+        return
+    hashes = [hashlib.blake2b(lines[i].strip().encode("utf-8", "replace"), digest_size=16).digest() for i in filled]
+    starts = np.cumsum([0] + [len(line) + 1 for line in lines])
+    begin = np.searchsorted(words, words[words <= words[-1] - block_words] + block_words)
+    end = np.searchsorted(words, words[words >= block_words] - block_words, "right") - 1
+    found = {(first, int(last)) for first, last in enumerate(begin)}
+    found |= {(int(first), last) for last, first in enumerate(end, len(words) - len(end))}
+    for first, last in sorted(found):
+        top, bottom = filled[first], filled[last] if last < len(filled) else len(lines)
+        joined = hashlib.blake2b(b"".join(hashes[first:last]), digest_size=16).digest()
+        yield joined, first, top, bottom, int(starts[top]), int(starts[bottom])
+
+
+def align(shared: list[tuple]) -> list[tuple]:
+    """Blocks that two documents share, as (top, bottom, start, end) in the later one.
+
+    ``shared`` has the first line in the earlier and in the later document of each common
+    stretch, and its top, bottom, start and end.
+    """
+    longest = {}
+    for earlier, later, *place in sorted(shared):
+        longest[later, earlier] = place
+    tops: list[int] = []  # the last place of each rising run in the earlier document, sorted
+    runs: list[tuple] = []  # the last place in the later document and the block there
+    blocks = []
+    for (later, earlier), place in sorted(longest.items()):
+        run = max(bisect_left(tops, earlier) - 1, 0)
+        rises = bool(tops) and tops[run] < earlier
+        if rises and (tops[run] + 1, runs[run][0] + 1) == (earlier, later):
+            block = runs[run][1]
+            block[1], block[3] = max(block[1], place[1]), max(block[3], place[3])
+        else:
+            block = list(place)
+            blocks.append(block)
+        tops[run : run + rises], runs[run : run + rises] = [earlier], [(later, block)]
+    return [tuple(block) for block in blocks]
+
+
+def merged(blocks: list[tuple]) -> list[dict]:
+    """``blocks`` with several earlier documents, put together where they touch or overlap."""
+    whole: list[list] = []
+    for top, bottom, start, end in sorted(blocks):
+        if whole and top <= whole[-1][1]:
+            whole[-1][1], whole[-1][3] = max(whole[-1][1], bottom), max(whole[-1][3], end)
+        else:
+            whole.append([top, bottom, start, end])
+    return [{"start": start, "end": end, "lines": bottom - top} for top, bottom, start, end in whole]
 
 
-def _aligned(block_words: int):
-    """(document, common lines with one partner) to (document, aligned lines)."""
+def _stretches(docs: DataFrame, block_words: int) -> DataFrame:
+    document = docs.schema["document"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lines = [
-                align([(pair["earlier"], pair["later"], pair["words"]) for pair in pairs], block_words)
-                for pairs in batch.column("pairs").to_pylist()
-            ]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("document"), pa.array(lines, pa.list_(pa.int32()))], names=["document", "lines"]
-            )
-
-    return run
-
-
-def repeated_lines(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """``document`` and ``lines``: its lines (from 0) that are aligned with an earlier document.
-
-    ``docs`` has ``document``, a key that sorts earlier documents first, and ``text``.
+        for part in text_slices(batches, "text"):
+            found = [list(stretches(text, block_words)) for text in part.column("text").to_pylist()]
+            owner = np.repeat(np.arange(part.num_rows), [len(rows) for rows in found])
+            columns = list(zip(*(row for rows in found for row in rows))) or [[]] * len(types)
+            arrays = [pa.array(values, kind) for values, kind in zip(columns, types)]
+            yield pa.RecordBatch.from_arrays([part.column("document").take(pa.array(owner)), *arrays], names=names)
+
+    names = ["document", *(field.split()[0] for field in STRETCH.split(", "))]
+    types = [pa.binary()] + [pa.int32()] * (len(names) - 2)
+    return docs.select("document", "text").mapInArrow(run, f"document {document}, {STRETCH}")
+
+
+def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(document, stretches shared with any partner) to (document, blocks)."""
+    kind = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), "lines": pa.int32()}))
+    for batch in batches:
+        found = []
+        for rows in batch.column("shared").to_pylist():
+            partners = defaultdict(list)
+            for row in rows:
+                partner, *places = row.values()
+                partners[tuple(partner.values())].append(tuple(places))
+            found.append(merged([block for shared in partners.values() for block in align(shared)]))
+        yield pa.RecordBatch.from_arrays([batch.column("document"), pa.array(found, kind)], names=["document", "blocks"])
+
+
+def repeated_blocks(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """``document`` and ``blocks``: the places (``start``, ``end``, ``lines``) shared with earlier ones.
+
+    ``docs`` has ``document``, a struct that sorts earlier documents first, and ``text``.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    split = docs.select("document", F.posexplode(F.split("text", "\n")).alias("line", "value")).where(
-        F.trim("value") != ""
-    )
-    hashed = split.select(
-        "document",
-        F.xxhash64(F.trim("value"), F.length("value")).alias("hash"),
-        F.struct("line", F.size(F.regexp_extract_all("value", F.lit(r"\S+"), F.lit(0))).alias("words")).alias("place"),
-    )
-    # the lines of one document with one hash, in order: the k-th here meets the k-th elsewhere
-    own = hashed.groupBy("document", "hash").agg(F.array_sort(F.collect_list("place")).alias("places"))
-    lines = (
-        own.select("document", "hash", F.posexplode("places").alias("k", "place"))
-        .select("document", "hash", "k", "place.line", "place.words")
+    found = _stretches(docs, block_words).checkpoint()
+    holders = (
+        found.groupBy("hash")
+        .agg(F.min(F.struct("document", "first")).alias("holder"), F.count("*").alias("n"))
+        .where("n > 1")
         .checkpoint()
     )
-    firsts = (
-        lines.groupBy("hash", "k")
-        .agg(F.min(F.struct("document", "line")).alias("first"), F.count("*").alias("holders"))
-        .where("holders > 1")
-        .select("hash", "k", "first")
-    )
-    columns = ["document", "line", "words", "first"]
-    common = lines.join(firsts, ["hash", "k"]).where(F.col("document") != F.col("first.document")).select(columns)
-    surplus = (
-        lines.where("k > 0")
-        .join(firsts.where("k > 0"), ["hash", "k"], "left")
-        .where(F.col("first").isNull() | (F.col("document") == F.col("first.document")))
-        .drop("first", "k")
-        .join(firsts.where("k = 0").drop("k"), "hash")
-        .where(F.col("document") != F.col("first.document"))
-        .select(columns)
-    )
-    pair = F.struct(F.col("first.line").alias("earlier"), F.col("line").alias("later"), "words")
-    partners = (
-        common.union(surplus)
-        .groupBy("document", F.col("first.document").alias("partner"))
-        .agg(F.collect_list(pair).alias("pairs"))
+    # fewer than 1 / COMMON_SHARE hashes can be this common
+    common = F.col("n") > found.count() * COMMON_SHARE
+    known = holders.where(common).select("hash", F.col("holder").alias("known"))
+    marked = found.join(F.broadcast(known), "hash", "left")
+    others = marked.where("known is null").drop("known").join(holders.where(~common).drop("n"), "hash")
+    shared = marked.where("known is not null").withColumnRenamed("known", "holder").unionByName(others)
+    place = F.struct(
+        F.col("holder.document").alias("partner"), F.col("holder.first").alias("earlier"), "first", "top", "bottom", "start", "end"
     )
-    aligned = partners.select("document", "pairs").mapInArrow(
-        _aligned(block_words), f"document {docs.schema['document'].dataType.simpleString()}, lines array<int>"
+    return (
+        shared.where(F.col("document") != F.col("holder.document"))
+        .groupBy("document")
+        .agg(F.collect_set(place).alias("shared"))
+        .mapInArrow(_aligned, f"document {docs.schema['document'].dataType.simpleString()}, blocks {BLOCKS}")
     )
-    return aligned.groupBy("document").agg(F.array_sort(F.flatten(F.collect_list("lines"))).alias("lines"))
 
 
 def remove_repeated_passages(
@@ -128,51 +163,31 @@ def remove_repeated_passages(
     """``docs`` with common blocks deleted from ``text``, and ``n_removed``, the lines deleted.
 
     A document is later than those with a smaller ``doc_id``, or with the same one and a
-    smaller digest of the text.  Empty lines between deleted ones go too.  A text of which
-    nothing is left becomes empty; null texts stay null.  Rows with equal id and text are
-    one document here and change alike.  An existing ``n_removed`` is replaced.
+    smaller digest of the text; documents without an id come first.  A block is deleted only
+    if one earlier document holds all its lines in a row, blank ones aside.  Blank lines
+    after deleted ones go too.  A text of which nothing is left becomes empty; null texts
+    stay null.  Rows with equal id and text are one document here and change alike.  An
+    existing ``n_removed`` is replaced, other columns are kept.
     """
     key = F.struct(
         F.coalesce(F.col(doc_id).cast("long"), F.lit(-(2**63))).alias("id"),
         F.xxhash64(F.col(text)).alias("digest"),
     )
-    keyed = docs.drop("n_removed").withColumn("_document", key)
-    unique = keyed.where(F.col(text).isNotNull()).select(F.col("_document").alias("document"), F.col(text).alias("text"))
-    found = repeated_lines(unique, block_words).where(F.size("lines") > 0).withColumnRenamed("lines", "_lines")
-    joined = keyed.join(found, keyed["_document"] == found["document"], "left").drop(found["document"], "_document")
-    edited = F.when(F.col("_lines").isNull(), F.struct(F.col(text).alias("text"), F.lit(0).alias("n_removed")))
-    return (
-        joined.withColumn("_edited", edited.otherwise(_without_blocks(text, block_words)))
-        .withColumns({text: F.col("_edited.text"), "n_removed": F.col("_edited.n_removed")})
-        .select(*(c for c in keyed.columns if c != "_document"), "n_removed")
+    rows = docs.drop("n_removed").select(F.struct("*").alias("row"), F.col(text).alias("text"), key.alias("document"))
+    found = repeated_blocks(rows.where("text is not null").select("document", "text"), block_words)
+    # a block at the end takes the line break before it along
+    last = lambda block: block["end"] > F.length("text")
+    spans = F.transform(
+        "blocks",
+        lambda block: F.struct(
+            F.when(last(block), F.greatest(block["start"] - 1, F.lit(0))).otherwise(block["start"]).alias("start"),
+            F.least(block["end"], F.length("text")).alias("end"),
+        ),
     )
-
-
-def _without_blocks(text: str, block_words: int):
-    """The text without its long blocks of aligned lines, as a struct with their number of lines.
-
-    A block runs over aligned and empty lines; it is held back until it ends and is put
-    into the text again when it has too few words.
-    """
-    return F.expr(f"""
-        aggregate(
-            concat(transform(split(`{text}`, '\\n'), (value, i) -> struct(
-                value,
-                array_contains(_lines, i) as common,
-                trim(value) = '' as blank,
-                size(regexp_extract_all(value, '\\\\S+', 0)) as words)),
-                array(struct('' as value, false as common, false as blank, 0 as words))),
-            struct(cast(array() as array<string>) as kept, cast(array() as array<string>) as held, 0 as words, 0 as gone),
-            (done, x) -> case
-                when x.common or (x.blank and size(done.held) > 0) then struct(
-                    done.kept as kept, concat(done.held, array(x.value)) as held, done.words + x.words as words, done.gone as gone)
-                when done.words >= {block_words} then struct(
-                    concat(done.kept, array(x.value)) as kept, cast(array() as array<string>) as held, 0 as words,
-                    done.gone + size(done.held) as gone)
-                else struct(
-                    concat(done.kept, done.held, array(x.value)) as kept, cast(array() as array<string>) as held, 0 as words,
-                    done.gone as gone)
-            end,
-            done -> struct(
-                array_join(slice(done.kept, 1, size(done.kept) - 1), '\\n') as text, done.gone as n_removed))
-    """)
+    left = F.array_join(texts_between(F.col("text"), F.col("spans")), "")
+    edited = rows.join(found, "document", "left").withColumn("spans", spans)
+    lines = F.aggregate("blocks", F.lit(0), lambda total, block: total + block["lines"])
+    return edited.select(
+        F.col("row").withField(text, F.when(F.col("spans").isNotNull(), left).otherwise(F.col("text"))).alias("row"),
+        F.coalesce(lines, F.lit(0)).alias("n_removed"),
+    ).select("row.*", "n_removed")

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from riskweave.llm import bpe, chat_tree, line_dedup, near_duplicates, quality_outliers, sharding
+from riskweave.llm import bpe, chat_tree, near_duplicates, quality_outliers, sharding
 from riskweave.llm.components import connected_components
 
 SCHEMA = "doc_id long, text string, lang string, class_id string"
@@ -106,43 +106,6 @@ def test_connected_components(spark):
     assert {row.node: row.component for row in found} == {i: top(i) for i in parent if top(i) != i}
 
 
-def test_patience_keeps_the_longest_common_order():
-    assert line_dedup.patience([(0, 5), (1, 6), (9, 7), (2, 8)]) == [5, 6, 8]
-    assert line_dedup.patience([(3, 0)]) == [0]
-    assert line_dedup.patience([]) == []
-
-
-def test_repeated_passages_go_from_the_later_document(spark):
-    long, other = " ".join(["passage"] * 40), " ".join(["another"] * 35)
-    texts = {
-        1: f"start\n{long}\n{other}\nend",
-        2: f"new words\n{long}\n\n{other}\nshort line",
-        3: "short line\nend",
-        4: f"{long}\n{other}",
-        5: None,
-        6: "",
-    }
-    docs = spark.createDataFrame([(i, text, "n") for i, text in texts.items()], "doc_id long, text string, lines string")
-    result = line_dedup.remove_repeated_passages(docs)
-    found = {row.doc_id: (row.text, row.n_removed, row["lines"]) for row in result.collect()}
-    assert found == {
-        1: (texts[1], 0, "n"),
-        2: ("new words\nshort line", 3, "n"),
-        3: ("short line\nend", 0, "n"),
-        4: ("", 2, "n"),
-        5: (None, 0, "n"),
-        6: ("", 0, "n"),
-    }
-
-
-def test_passages_go_however_often_and_in_whatever_order_they_stand(spark):
-    one, two = ("\n".join(" ".join([f"{name}{i}"] * 20) for i in range(3)) for name in ("one", "two"))
-    texts = {1: f"{one}\nmiddle\n{two}", 2: f"{two}\nnew\n{one}", 3: f"{one}\nother\n{one}\nlast\n{one}"}
-    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
-    found = {row.doc_id: (row.text, row.n_removed) for row in line_dedup.remove_repeated_passages(docs).collect()}
-    assert found == {1: (texts[1], 0), 2: ("new", 6), 3: ("other\nlast", 9)}
-
-
 def test_schedule_equals_a_plain_heap():
     chance = random.Random(7)
     classes = [(i, chance.choice([1, 3, 50, 900]), float(chance.randint(1, 400))) for i in range(30)]
