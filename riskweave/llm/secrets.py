@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from riskweave.llm.spans import apart_from, locate
 from riskweave.session import ensure_checkpoint_dir
 
 #: Kind, pattern, and the group whose length counts with its least value.
@@ -59,37 +60,8 @@ SMALLEST_CLASS = 200
 NO_SPANS = "cast(array() as array<struct<start: int, order: int, end: int, kind: string>>)"
 
 
-def _spans(found: str, gaps: str, order: int, kind: str) -> Column:
-    """Positions of the matches ``found``, given the texts between them (``gaps``)."""
-    start = F.struct(F.lit(0).alias("at"), F.expr(NO_SPANS).alias("spans"))
-
-    def add(done: Column, i: Column) -> Column:
-        begin = done["at"] + F.length(F.get(gaps, i))
-        end = begin + F.length(F.get(found, i))
-        span = F.struct(begin.alias("start"), F.lit(order).alias("order"), end.alias("end"), F.lit(kind).alias("kind"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
-
-    places = F.sequence(F.lit(0), F.size(found) - 1)
-    return F.when(F.size(found) > 0, F.aggregate(places, start, add, lambda done: done["spans"])).otherwise(
-        F.expr(NO_SPANS)
-    )
-
-
-def _matches(df: DataFrame, pattern: str, order: int, kind: str, into: str) -> DataFrame:
-    """``df`` with array columns ``into`` (spans) and ``into``_found (their texts)."""
-    has = F.col("text").rlike(pattern)
-    none = F.expr("cast(array() as array<string>)")
-    found, gaps = f"{into}_found", f"{into}_gaps"
-    return (
-        df.withColumns(
-            {
-                found: F.when(has, F.regexp_extract_all("text", F.lit(pattern), F.lit(0))).otherwise(none),
-                gaps: F.when(has, F.split("text", pattern, -1)).otherwise(none),
-            }
-        )
-        .withColumn(into, _spans(found, gaps, order, kind))
-        .drop(gaps)
-    )
+def _span(match: Column, order: int, kind: str) -> Column:
+    return F.struct(match["start"], F.lit(order).alias("order"), match["end"], F.lit(kind).alias("kind"))
 
 
 def _upper_tail(z: Column) -> Column:
@@ -114,12 +86,13 @@ def randomness(strings: DataFrame) -> DataFrame:
     coded = strings.withColumn("alphabet", _alphabet(F.col("value"))).withColumns(
         {
             "letters": F.length("alphabet"),
-            "codes": F.expr("transform(sequence(1, length(value)), i -> locate(substring(value, i, 1), alphabet))"),
+            "codes": F.transform(F.split("value", ""), lambda letter: F.instr(F.col("alphabet"), letter)),
         }
     )
     k, n = F.col("letters"), F.length("value")
     squares = F.expr(
-        "aggregate(sequence(1, letters), 0D, (sum, k) -> sum + power(size(filter(codes, c -> c = k)), 2))"
+        "aggregate(split(alphabet, ''), 0D, (sum, letter) ->"
+        " sum + power(length(value) - length(replace(value, letter, '')), 2))"
     )
     changes = F.expr(
         "size(filter(sequence(2, size(codes)), i -> (codes[i - 1] * 2 > letters) != (codes[i - 2] * 2 > letters)))"
@@ -197,16 +170,17 @@ def find_secrets(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") ->
     """
     ensure_checkpoint_dir(docs.sparkSession)
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    for order, (kind, pattern, _, _) in enumerate(KNOWN_FORMS):
-        rows = _matches(rows, pattern, order, kind, kind)
-    rows = _matches(rows, CANDIDATE, len(KNOWN_FORMS), "random", "random")
 
-    def long_enough(kind: str, pattern: str, group: int, least: int) -> Column:
-        value = lambda i: F.regexp_extract(F.get(f"{kind}_found", i), pattern, group)
-        return F.filter(kind, lambda span, i: F.length(value(i)) >= least)
+    def long_enough(order: int, kind: str, pattern: str, group: int, least: int) -> Column:
+        value = lambda match: F.regexp_extract(match["value"], pattern, group) if group else match["value"]
+        valid = F.filter(locate(F.col("text"), pattern), lambda match: F.length(value(match)) >= least)
+        return F.transform(valid, lambda match: _span(match, order, kind))
 
-    known = F.array_sort(F.concat(*(long_enough(*form) for form in KNOWN_FORMS)))
-    free = F.expr("filter(arrays_zip(random, random_found), r -> not exists(known, k -> k.start < r.random.end and r.random.start < k.end))")
+    known = F.array_sort(F.concat(*(long_enough(order, *form) for order, form in enumerate(KNOWN_FORMS))))
+    free = F.transform(
+        apart_from(locate(F.col("text"), CANDIDATE), F.col("known")),
+        lambda match: F.struct(_span(match, len(KNOWN_FORMS), "random").alias("random"), match["value"].alias("random_found")),
+    )
     found = (
         rows.withColumn("known", known)
         .withColumn("candidates", free)
