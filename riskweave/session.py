@@ -30,11 +30,6 @@ def build_session(master: str | None = None, app_name: str = "riskweave", **conf
     return builder.getOrCreate()
 
 
-def has_shared_dir(spark: SparkSession) -> bool:
-    """True when a shared folder for checkpoints is configured."""
-    return bool(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 

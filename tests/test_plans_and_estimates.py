@@ -35,18 +35,15 @@ def test_usage_filter_reaches_the_scan(spark, sf_small):
     assert "PushedFilters: [IsNotNull(usage_date), GreaterThanOrEqual(usage_date" in plan
 
 
-def test_neighbour_window_is_not_partitioned_by_customer_alone(spark, sf_small):
-    import re
-
+def test_attack_chains_shuffle_events_once_and_store_nothing(spark, sf_small):
     from riskweave.operators import sequences
     from riskweave.plans.common import staged_log
 
-    # Default: the events arrive as checkpointed range slices, and no exchange is
-    # keyed by the customer alone.
     plan = _plan(security.attack_chains(spark, sf_small))
-    assert "_part" in plan and not re.search(r"hashpartitioning\(customer_id#\d+L?, \d+\)", plan)
-    hourly = _plan(sequences.attack_chains(staged_log(spark, sf_small), bucket_unit="hour"))
-    assert "hashpartitioning(customer_id#" in hourly and "_bucket" in hourly
+    assert plan.count("Exchange hashpartitioning") == 1 and "Scan ExistingRDD" not in plan
+    # slices of busy customers add a second key, and only summaries are broadcast
+    sliced = _plan(sequences.attack_chains(staged_log(spark, sf_small), slice_rows=50))
+    assert "hashpartitioning(customer_id#" in sliced and "_slice#" in sliced and "SortMergeJoin" not in sliced
 
 
 def test_approximate_reach_within_five_percent_and_repeatable(spark, sf_mid):
