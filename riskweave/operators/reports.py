@@ -457,33 +457,63 @@ def portfolio_profile(profile: DataFrame, tickets: DataFrame, cases: DataFrame)
     )
 
 
-def high_risk_factors(profile: DataFrame, k: int = 5) -> DataFrame:
+def _with_volumes(chosen: DataFrame, tickets: DataFrame, log: DataFrame) -> DataFrame:
+    """``chosen``, a few accounts, with their numbers of tickets and security events.
+
+    Rows of other accounts are dropped while the tables are read.
+    """
+    few = F.broadcast(chosen.select(KEY))
+    count = lambda df, name: df.join(few, KEY, "left_semi").groupBy(KEY).agg(F.count(F.lit(1)).alias(name))
+    volumes = chosen.join(count(tickets, "tickets"), KEY, "left").join(count(log, "events"), KEY, "left")
+    return volumes.fillna(0, ["tickets", "events"])
+
+
+def _latest_survey(feedback: DataFrame) -> DataFrame:
+    columns = ["nps_score", "likelihood_to_renew"]
+    return latest_per_customer(feedback, ["feedback_date", *columns], columns)
+
+
+def high_risk_factors(
+    accounts: DataFrame, tickets: DataFrame, log: DataFrame, feedback: DataFrame, k: int = 5
+) -> DataFrame:
     """First k high-risk accounts (by id) with revenue and the reasons they are risky."""
+    chosen = (
+        accounts.filter(F.col("risk_score") == "high")
+        .select(KEY, F.col("monthly_recurring_revenue").cast("decimal(10,2)").alias("mrr"))
+        .orderBy(KEY)
+        .limit(k)
+    )
+    surveys = _latest_survey(feedback.join(F.broadcast(chosen.select(KEY)), KEY, "left_semi"))
     reasons = F.array_compact(F.array(
-        F.when(F.col("support_tickets_count") > 10, F.lit("High support volume")),
-        F.when(F.col("security_incidents_count") > 5, F.lit("Multiple security incidents")),
+        F.when(F.col("tickets") > 10, F.lit("High support volume")),
+        F.when(F.col("events") > 5, F.lit("Multiple security incidents")),
         F.when(F.col("nps_score") < 6, F.lit("Low satisfaction")),
     ))
     return (
-        profile.filter(F.col("risk_score") == "high")
+        _with_volumes(chosen, tickets, log)
+        .join(surveys, KEY, "left")
         .select(KEY, "mrr", reasons.alias("risk_factors"))
         .orderBy(KEY)
-        .limit(k)
     )
 
 
-def low_satisfaction_customers(profile: DataFrame, k: int = 5) -> DataFrame:
+def low_satisfaction_customers(
+    accounts: DataFrame, tickets: DataFrame, log: DataFrame, feedback: DataFrame, k: int = 5
+) -> DataFrame:
     """The k accounts with the lowest NPS at or below 5 (missing NPS counts as 0)."""
-    nps = F.coalesce(F.col("nps_score"), F.lit(0)).cast("int")
-    return (
-        profile.select(
-            KEY,
-            nps.alias("nps"),
-            F.col("likelihood_to_renew").alias("renewal_likelihood"),
-            F.col("support_tickets_count").alias("support_tickets"),
-            F.col("security_incidents_count").alias("security_incidents"),
-        )
+    order = ["nps", KEY]
+    chosen = (
+        accounts.select(KEY)
+        .join(_latest_survey(feedback), KEY, "left")
+        .select(KEY, F.coalesce("nps_score", F.lit(0)).cast("int").alias("nps"), "likelihood_to_renew")
         .filter(F.col("nps") <= 5)
-        .orderBy(F.col("nps").asc(), F.col(KEY).asc())
+        .orderBy(order)
         .limit(k)
     )
+    return _with_volumes(chosen, tickets, log).orderBy(order).select(
+        KEY,
+        "nps",
+        F.col("likelihood_to_renew").alias("renewal_likelihood"),
+        F.col("tickets").alias("support_tickets"),
+        F.col("events").alias("security_incidents"),
+    )

@@ -61,14 +61,20 @@ def portfolio_profile(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def _account_tables(spark: SparkSession, base: str) -> list[DataFrame]:
+    """Accounts, tickets, staged security log and surveys."""
+    accounts, tickets, feedback = (raw(spark, base, name) for name in ("accounts", "tickets", "feedback"))
+    return [accounts, tickets, staged_log(spark, base), feedback]
+
+
 def high_risk_factors(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
     """First k high-risk accounts with revenue and risk reasons."""
-    return reports.high_risk_factors(customer_profile(spark, base), k)
+    return reports.high_risk_factors(*_account_tables(spark, base), k)
 
 
 def low_satisfaction_customers(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
     """The k accounts with the lowest NPS at or below 5."""
-    return reports.low_satisfaction_customers(customer_profile(spark, base), k)
+    return reports.low_satisfaction_customers(*_account_tables(spark, base), k)
 
 
 def risk_distribution(spark: SparkSession, base: str) -> DataFrame:
