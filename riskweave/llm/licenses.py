@@ -1,8 +1,9 @@
 """Recognising software and content licences by their sentences.
 
-Sentences are normalised (lower case, no punctuation or comment marks, no copyright
-holder) and looked up among known licence sentences, also joined with the parts that
-follow, as marks and line breaks inside a sentence split it.  The identifiers found, in order,
+Sentences are normalised (lower case, no punctuation, comment marks or articles, no
+copyright holder, one wording for "is released under") and looked up among known licence
+sentences, also joined with the parts that follow, as marks and line breaks inside a
+sentence split it.  Licence names count as headings, in notices and as SPDX tags.  The identifiers found, in order,
 are matched against rules: sequences of identifiers that make up a licence text or a
 notice.  Longer rules go first, so that parts of a longer licence are not reported too.
 
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Words without which no known sentence can occur.
-HINT = r"(?i)licen[sc]e|copyright|warrant|permission|redistribut|rights\W+reserved|creative\W+commons|public\W+domain|cc\W+by|cc0|liable"
+HINT = r"(?i)licen[sc]e|copyright|warrant|permission|redistribut|rights\W+reserved|creative\W+commons|public\W+domain|cc\W+by|cc0|liable|(?:released|distributed|available|published|provided)\W+under\W"
 
 #: Known sentences of public licences and notices, by identifier.
 SENTENCES = {
@@ -228,8 +229,67 @@ RULES = (
     ("all-rights-reserved", "rights"),
 )
 
-#: Most parts that a known sentence may be split into.
-MOST_PARTS = 4
+#: Licences with their version and names.  A name without "license" counts only after "under" or "license".
+NAMES = (
+    ("0BSD", "", ["BSD Zero Clause License"]),
+    ("AGPL-3.0", "3", ["GNU Affero General Public License", "GNU AGPL", "AGPL"]),
+    ("Apache-2.0", "2.0", ["Apache License", "Apache Software License", "Apache"]),
+    ("Artistic-2.0", "2.0", ["Artistic License"]),
+    ("BSD-2-Clause", "", ["BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"]),
+    ("BSD-3-Clause", "", ["BSD 3-Clause License", "3-Clause BSD License", "New BSD License", "Modified BSD License"]),
+    ("BSL-1.0", "1.0", ["Boost Software License"]),
+    ("CC-BY-4.0", "4.0", ["CC BY", "Creative Commons Attribution"]),
+    ("CC-BY-NC-4.0", "4.0", ["CC BY-NC", "Creative Commons Attribution-NonCommercial"]),
+    ("CC-BY-NC-ND-4.0", "4.0", ["CC BY-NC-ND", "Creative Commons Attribution-NonCommercial-NoDerivatives"]),
+    ("CC-BY-NC-SA-4.0", "4.0", ["CC BY-NC-SA", "Creative Commons Attribution-NonCommercial-ShareAlike"]),
+    ("CC-BY-ND-4.0", "4.0", ["CC BY-ND", "Creative Commons Attribution-NoDerivatives"]),
+    ("CC-BY-SA-4.0", "4.0", ["CC BY-SA", "Creative Commons Attribution-ShareAlike"]),
+    ("CC0-1.0", "1.0", ["CC0", "Creative Commons Zero"]),
+    ("EPL-2.0", "2.0", ["Eclipse Public License"]),
+    ("EUPL-1.2", "1.2", ["European Union Public Licence"]),
+    ("GPL-2.0", "2", ["GNU General Public License", "GNU GPL", "GPL"]),
+    ("GPL-3.0", "3", ["GNU General Public License", "GNU GPL", "GPL"]),
+    ("ISC", "", ["ISC License", "ISC"]),
+    ("LGPL-2.1", "2.1", ["GNU Lesser General Public License", "GNU LGPL", "LGPL"]),
+    ("LGPL-3.0", "3", ["GNU Lesser General Public License", "GNU LGPL", "LGPL"]),
+    ("MIT", "", ["MIT License", "MIT License (MIT)", "MIT"]),
+    ("MPL-2.0", "2.0", ["Mozilla Public License", "MPL"]),
+    ("OFL-1.1", "1.1", ["SIL Open Font License"]),
+    ("Unlicense", "", ["Unlicense"]),
+    ("Zlib", "", ["zlib License"]),
+)
+
+#: Headings of full licence texts that say more than name and version.
+HEADINGS = {
+    "AGPL-3.0": ["GNU Affero General Public License Version 3, 19 November 2007"],
+    "Apache-2.0": [
+        "Apache License Version 2.0, January 2004",
+        "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+        "Apache License Version 2.0, January 2004 https://www.apache.org/licenses/",
+    ],
+    "BSL-1.0": ["Boost Software License - Version 1.0 - August 17th, 2003"],
+    "CC0-1.0": ["CC0 1.0 Universal", "Creative Commons Legal Code CC0 1.0 Universal"],
+    "GPL-2.0": ["GNU General Public License Version 2, June 1991"],
+    "GPL-3.0": ["GNU General Public License Version 3, 29 June 2007"],
+    "LGPL-2.1": ["GNU Lesser General Public License Version 2.1, February 1999"],
+    "LGPL-3.0": ["GNU Lesser General Public License Version 3, 29 June 2007"],
+    "OFL-1.1": ["SIL Open Font License Version 1.1 - 26 February 2007"],
+}
+
+#: A licence tag of a source file with its expression.
+TAG = r"(?i:SPDX-License-Identifier):[ \t]*(\(*[\w.+-]+\)*(?:[ \t]+(?:OR|AND|WITH)[ \t]+\(*[\w.+-]+\)*)*)"
+
+#: Wordings that mean the same, and what they become, in this order.
+SAME_WORDS = (
+    (r"\b(?:the|an?) |(?:^| )(?:the|an?)$", ""),
+    (r"\blicence", "license"),
+    (
+        r"^(?:(?:[a-z0-9]+ ){1,6}(?:is|are) )?(?:dual |made )?"
+        r"(?:licensed|released|distributed|published|provided|available) under (?:terms (?:and conditions )?of )?",
+        "under ",
+    ),
+    (r"^(under .*?) (?:or (?:at your option )?(?:any )?later(?: versions?)?|see .*|as (?:found|described|stated) .*)$", "$1"),
+)
 
 #: A text is split at a mark before white space, at a line without words, and before a line that opens a notice.
 SENTENCE_END = (
@@ -240,19 +300,49 @@ SENTENCE_END = (
 
 
 def _normalised(sentence: Column) -> Column:
-    """Lower-case words of a sentence; of a copyright line only that word."""
+    """Lower-case words of a sentence in one wording; of a copyright line only that word."""
     words = F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
-    return F.when(words.rlike("^(c )?copyright( c)?( [0-9]{4}.*)?$"), "copyright").otherwise(
-        F.regexp_replace(words, "^([0-9]|[a-z]) (?=redistributions|neither)", "")
-    )
+    plain = F.regexp_replace(words, "^([0-9]|[a-z]) (?=redistributions|neither)", "")
+    for pattern, same in SAME_WORDS:
+        plain = F.regexp_replace(plain, pattern, same)
+    return F.when(words.rlike("^(c )?copyright( c)?( [0-9]{4}.*)?$"), "copyright").otherwise(plain)
+
+
+def _normalised_text(sentence: str) -> str:
+    """What ``_normalised`` gives for a known sentence."""
+    words = re.sub(r"[\W_]+", " ", sentence.lower()).strip()
+    for pattern, same in SAME_WORDS:
+        words = re.sub(pattern, same.replace("$1", r"\1"), words)
+    return words
 
 
-def _known_sentences() -> Column:
-    entries = []
-    for name, variants in SENTENCES.items():
-        for sentence in variants:
-            entries += [F.lit(re.sub(r"[\W_]+", " ", sentence.lower()).strip()), F.lit(name)]
-    return F.create_map(*entries)
+def _spellings(version: str, name: str) -> list[str]:
+    """A licence name with its version, as people write it."""
+    if not version:
+        return [name]
+    numbers = [version] if "." in version else [version, version + ".0"]
+    short = [f"{name} {n} license" for n in numbers if "license" not in name.lower()]
+    long = [f"{name} {mark}{n}" for n in numbers for mark in ("", "v", "v ", "version ")]
+    glued = [f"{name}v{n}" for n in numbers if name.endswith("GPL")]
+    public = [f"{name} {n} {x}" for n in numbers for x in ("International License", "International", "International Public License")]
+    return short + long + glued + (public if name.startswith(("CC BY", "Creative")) else [])
+
+
+def known_sentences() -> dict[str, str]:
+    """Identifier by normalised sentence: full sentences, names, headings and tags."""
+    known = {_normalised_text(x): name for name, variants in SENTENCES.items() for x in variants}
+    for licence, version, names in NAMES:
+        identifier = f"name-{licence}"
+        for spelling in (x for name in names for x in _spellings(version, name)):
+            titled = re.search("licen[sc]e", spelling.lower())
+            for sentence in [spelling] if titled else [f"license {spelling}"]:
+                known.setdefault(_normalised_text(sentence), identifier)
+            known.setdefault(_normalised_text(f"licensed under {spelling}"), identifier)
+        for heading in HEADINGS.get(licence, []):
+            known.setdefault(_normalised_text(heading), identifier)
+        for ending in ("", " only", " or later"):
+            known.setdefault(_normalised_text(f"spdx {licence}{ending}"), identifier)
+    return known
 
 
 def recognise_licenses(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -264,19 +354,35 @@ def recognise_licenses(docs: DataFrame, text: str = "text", doc_id: str = "doc_i
     have empty arrays.  Repeated rows are read one by one.
     """
     none = F.expr("cast(array() as array<string>)")
-    parts = F.when(F.col(text).rlike(HINT), F.split(text, SENTENCE_END)).otherwise(none)
-    known = _known_sentences()
-    joined = lambda i, n: F.array_join(F.slice("parts", i + 1, n), " ")
+    marked = F.regexp_replace(text, TAG, "\n\nspdx $1\n\n")
+    parts = F.when(F.col(text).rlike(HINT), F.split(marked, SENTENCE_END)).otherwise(none)
+    sentences = known_sentences()
+    known = F.str_to_map(F.lit("\n".join(f"{x}={name}" for x, name in sentences.items())), F.lit("\n"), F.lit("="))
+    words = [x.split(" ") for x in sentences]
+    beginnings = sorted({" ".join(x[:n]) for x in words for n in range(1, len(x) + 1)})
+    # Every part holds a word, so a known sentence has no more parts than words.
+    lengths = F.sequence(F.lit(max(map(len, words))), F.lit(1), F.lit(-1))
+    joined = lambda i: F.transform(
+        F.filter(lengths, lambda n: i + n <= F.size("parts")),
+        lambda n: F.try_element_at(known, F.array_join(F.slice("parts", i + 1, n), " ")),
+    )
     names = F.transform(
         "parts",
-        lambda _, i: F.coalesce(*(F.try_element_at(known, joined(i, n)) for n in range(MOST_PARTS, 0, -1))),
+        lambda part, i: F.when(part.isin(beginnings), F.try_element_at(F.filter(joined(i), lambda x: x.isNotNull()), F.lit(1))),
     )
-    ordered = sorted(RULES, key=lambda rule: -len(rule[1].split()))
-    pattern = "(?<= )(?:" + "|".join(rule for _, rule in ordered) + ")(?= )"
-    licence = F.create_map(*(F.lit(x) for name, rule in RULES for x in (rule, name)))
+    # The licences of one tag are parts of their own.
+    tagged = lambda part: F.when(
+        part.startswith("spdx "),
+        F.transform(F.split(F.substr(part, F.lit(6)), " (?:or(?! later)|and|with) "), lambda x: F.concat(F.lit("spdx "), x)),
+    ).otherwise(F.array(part))
+    rules = RULES + tuple((licence, f"name-{licence}") for licence, _, _ in NAMES)
+    ordered = sorted(rules, key=lambda rule: -len(rule[1].split()))
+    pattern = "(?<= )(?:" + "|".join(re.escape(rule) for _, rule in ordered) + ")(?= )"
+    licence = F.create_map(*(F.lit(x) for name, rule in rules for x in (rule, name)))
     return (
         docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(parts, none).alias("parts"))
         .withColumn("parts", F.filter(F.transform("parts", _normalised), lambda part: part != ""))
+        .withColumn("parts", F.flatten(F.transform("parts", tagged)))
         .select("doc_id", F.filter(names, lambda name: name.isNotNull()).alias("sentences"))
         .withColumn(
             "rules", F.regexp_extract_all(F.concat(F.lit(" "), F.array_join("sentences", " "), F.lit(" ")), F.lit(pattern), F.lit(0))
