@@ -7,9 +7,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskweave.plans import accounts, churn, pipelines, security, staging
+from riskweave.plans import accounts, churn, cleaning, pipelines, security, staging, timeline
 
-_MODULES = (security, staging, accounts, churn, pipelines)
+_MODULES = (security, staging, accounts, churn, cleaning, pipelines, timeline)
 
 
 def _runs_on_a_folder(fn) -> bool:
