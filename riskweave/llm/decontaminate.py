@@ -22,8 +22,9 @@ from pyspark.sql import types as T
 from riskweave.llm.frames import add_columns, strings
 
 WINDOW_WORDS = 10
-#: Benchmark text in one automaton; a larger benchmark is scanned for in several passes.
-PART_BYTES = 16 << 20
+#: Benchmark text in one automaton, which takes some 330 times as much memory in each Python
+#: worker; a larger benchmark is scanned for in several passes.
+PART_BYTES = 2 << 20
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 #: Over UTF-8 bytes: lower case for A-Z, a space for every other byte that is in no word.
