@@ -23,8 +23,8 @@ def _hour_number(time: str | Column) -> Column:
 def attack_campaigns(log: DataFrame, gap_minutes: int = 60, min_customers: int = 3) -> DataFrame:
     """Unbroken runs of events from one source address that hit several customers.
 
-    ``log`` is the staged security log; rows of one ``incident_id`` count once, and those
-    without address or time don't count.  An event more than ``gap_minutes`` (60 or more)
+    ``log`` is the staged security log; copies of an event count once, and events without
+    address or time don't count.  An event more than ``gap_minutes`` (60 or more)
     after the one before starts a new run.  Events of one clock hour always belong
     together, so runs are found among hours.
     """
@@ -33,7 +33,7 @@ def attack_campaigns(log: DataFrame, gap_minutes: int = 60, min_customers: int =
     events = (
         log.filter(F.col("source_ip").isNotNull() & F.col("incident_timestamp").isNotNull())
         .select("incident_id", "source_ip", KEY, "incident_timestamp", "severity_level", "response_category")
-        .dropDuplicates(["incident_id"])
+        .distinct()
     )
     per_customer = events.groupBy("source_ip", _hour_number("incident_timestamp").alias("hour"), KEY).agg(
         F.min("incident_timestamp").alias("first"),
@@ -108,7 +108,7 @@ def case_event_evidence(cases: DataFrame, log: DataFrame) -> DataFrame:
     events = (
         log.filter(F.col(KEY).isNotNull() & F.col("incident_timestamp").isNotNull())
         .select("incident_id", KEY, F.col("incident_timestamp").alias("first"), "severity_level")
-        .dropDuplicates(["incident_id"])
+        .distinct()
         .select(KEY, _hour_number("first").alias("hour"), "first", (F.col("severity_level") == "Critical").alias("critical"))
         # Events of one moment are one row.
         .groupBy(KEY, "hour", "first")
