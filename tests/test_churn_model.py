@@ -5,6 +5,7 @@ import os
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from riskweave.operators import churn
@@ -91,3 +92,19 @@ def test_daily_run_appends_its_alerts_and_returns_the_digest(spark, sf_small, sc
         assert {r.total_alerts for r in rows} == {len(rows)}
         assert {r.critical_alerts for r in rows} == {sum(r.priority == "CRITICAL" for r in rows)}
     assert logged.filter(F.col("churn_probability") > 1).count() == 0
+
+
+def test_a_new_model_scores_after_the_session_observed_a_query(spark):
+    counted = Observation()
+    spark.range(3).observe(counted, F.count(F.lit(1)).alias("rows")).collect()
+    assert counted.get["rows"] == 3
+    gone = (F.col("id") % 2).cast("int")
+    accounts = spark.range(40).select(
+        F.concat(F.lit("CUST_"), "id").alias("customer_id"),
+        *[(gone * 10 + F.col("id") % 3).cast("double").alias(name) for name in churn.FEATURES],
+        gone.alias("churned"),
+    )
+    scored = churn.churn_probabilities(churn.train_churn_model(accounts), accounts)
+    assert scored.filter((F.col("churn_probability") > 0.5) != (F.col("churned") == 1)).count() == 0
+    # the probabilities themselves must reach the tasks, also where rows are sorted by them
+    assert len(scored.orderBy("churn_probability").collect()) == 40
