@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from riskweave.operators import churn
 from riskweave.plans import churn as churn_jobs
 from riskweave.plans import pipelines
+from riskweave.sources import sinks
 
 
 @pytest.fixture(scope="module")
@@ -108,3 +109,9 @@ def test_a_new_model_scores_after_the_session_observed_a_query(spark):
     assert scored.filter((F.col("churn_probability") > 0.5) != (F.col("churned") == 1)).count() == 0
     # the probabilities themselves must reach the tasks, also where rows are sorted by them
     assert len(scored.orderBy("churn_probability").collect()) == 40
+
+
+def test_the_daily_run_follows_a_published_table_in_one_session(spark, sf_small, scratch):
+    sinks.materialize(spark.range(3), "published_before_daily_run")
+    digest = pipelines.daily_churn_alert_run(spark, sf_small, out_dir=os.path.join(scratch, "daily-after-table"))
+    assert digest.count() == spark.read.parquet(os.path.join(scratch, "daily-after-table", "alert_log")).count() > 0
