@@ -87,3 +87,9 @@ def test_seasonal_report_json_matches_profiles(spark, sf_small):
     assert (s["peak_hour"], s["peak_day"], s["peak_month"]) == (peak["Hourly"], peak["Daily"], peak["Monthly"])
     assert s["total_incidents"] == sum(e[1] for e in expected)
     assert set(s) == {"peak_hour", "peak_day", "peak_month", "total_incidents", "avg_severity"}
+
+
+def test_distinct_values_carry_no_other_features(spark, sf_small):
+    entries = [line for line in _plan(security.threat_features(spark, sf_small)).splitlines() if "source_ip#" in line]
+    assert any("Aggregate(keys=" in line for line in entries)
+    assert not any("Aggregate(keys=" in line and "avg(" in line for line in entries)
