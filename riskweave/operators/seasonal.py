@@ -149,29 +149,38 @@ def _peak(profile: DataFrame, key: str, label, dimension: str, description: str)
     )
 
 
-def _peaks(base: DataFrame) -> DataFrame:
+def _peaks(log: DataFrame) -> DataFrame:
+    """Peaks need event counts alone, at most one per hour, weekday and month."""
+    ts = F.col("incident_timestamp")
+    slots = log.filter(ts.isNotNull()).groupBy(
+        F.hour(ts).alias("hour_of_day"), weekday0(ts).alias("day_of_week"), F.month(ts).alias("month_of_year")
+    ).agg(F.count(F.lit(1)).alias("n"))
+
+    def totals(key):
+        return slots.groupBy(key).agg(F.sum("n").cast("bigint").alias("total_incidents"))
+
+    day_name = F.element_at(F.array(*[F.lit(n) for n in DAY_NAMES]), F.col("day_of_week") + 1)
+    month_name = F.element_at(F.array(*[F.lit(n) for n in MONTH_NAMES]), F.col("month_of_year"))
     return (
-        _peak(_hourly(base), "hour_of_day", F.col("hour_of_day"), "Hourly", "Peak attack hour")
-        .unionByName(_peak(_weekday(base), "day_of_week", F.col("day_name"), "Daily", "Peak attack day"))
-        .unionByName(_peak(_monthly(base), "month_of_year", F.col("month_name"), "Monthly", "Peak attack month"))
+        _peak(totals("hour_of_day"), "hour_of_day", F.col("hour_of_day"), "Hourly", "Peak attack hour")
+        .unionByName(_peak(totals("day_of_week"), "day_of_week", day_name, "Daily", "Peak attack day"))
+        .unionByName(_peak(totals("month_of_year"), "month_of_year", month_name, "Monthly", "Peak attack month"))
     )
 
 
 def seasonal_peaks(log: DataFrame) -> DataFrame:
     """Busiest hour, weekday and month (ties go to the lowest number).
 
-    The three profiles derive from one base aggregation, so the log is
-    scanned and pre-aggregated once.
+    The three peaks derive from one aggregation of the log into time slots.
     """
-    return _peaks(base_groups(log))
+    return _peaks(log)
 
 
 def seasonal_report(log: DataFrame, as_of: datetime = AS_OF) -> DataFrame:
     """A JSON summary row of peaks and totals, then one JSON row per hour of day."""
     json_opts = {"ignoreNullFields": "false"}
-    base = base_groups(log)
-    hourly = _hourly_from(base)
-    peaks = _peaks(base).agg(
+    hourly = _hourly_from(base_groups(log))
+    peaks = _peaks(log).agg(
         *[
             F.max(F.when(F.col("time_dimension") == dim, F.col("peak_time"))).alias(name)
             for dim, name in (("Hourly", "peak_hour"), ("Daily", "peak_day"), ("Monthly", "peak_month"))

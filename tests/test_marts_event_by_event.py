@@ -6,7 +6,7 @@ from statistics import mean
 
 import pytest
 
-from riskweave.operators import security
+from riskweave.operators import seasonal, security
 from riskweave.plans.common import staged_log
 
 ATTACKS = ["Malware", "DDoS", "Intrusion"]
@@ -94,3 +94,14 @@ def test_segment_risk(log):
             assert row[share] == pytest.approx(100 * row[counted] / len(own), abs=0.00501)
         assert row.primary_attack_type == most_frequent([event.attack_type for event in own], ATTACKS)
         assert row.primary_protocol == most_frequent([event.protocol for event in own], ["TCP", "UDP", "ICMP"])
+
+
+def test_counting_customers_repeats_no_other_figures(log):
+    for mart in (security.segment_risk, security.ip_reputation):
+        plan = mart(log)._jdf.queryExecution().executedPlan().toString().splitlines()
+        per_customer = [line for line in plan if "Aggregate(keys=" in line and "customer_id#" in line]
+        assert per_customer and not any("avg(" in line for line in per_customer)
+
+
+def test_peaks_are_found_without_grouping_by_customer(log):
+    assert "customer_id" not in seasonal.seasonal_peaks(log)._jdf.queryExecution().executedPlan().toString()
