@@ -58,3 +58,10 @@ def test_stream_landing_writes_few_files_per_day(spark, odd_dir, scratch):
     files = landed.select(F.input_file_name()).distinct().count()
     days = landed.select("incident_date").distinct().count()
     assert files <= days + int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_landing_deals_out_raw_rows(spark):
+    raw = spark.createDataFrame([], SECURITY_EVENTS)
+    plan = landing.stage_by_day(raw)._jdf.queryExecution().executedPlan().toString()
+    staged, dealt = plan.split("Exchange rangepartitioning")
+    assert "attack_sophistication" in staged and "attack_sophistication" not in dealt
